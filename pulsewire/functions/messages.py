@@ -85,8 +85,8 @@ def decode(value: Column | str = "value") -> Column:
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the payload text is a JSON object (possibly empty)."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the payload text is a JSON object (possibly empty); bare NaN members are allowed."""
+    return F.from_json(payload, "map<string,string>").isNotNull()
 
 
 def _bare_number_word(c: Column) -> Column:

@@ -205,3 +205,26 @@ def topic_to_landing(spark: SparkSession, base: str) -> DataFrame:
                     f"{run}/checkpoint", available_now=True).awaitTermination()
     return spark.read.parquet(f"{run}/landing").select(
         "topic", "day", "partition", "offset", "timestamp", "value")
+
+
+def sentiment_model_score_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Train the sentiment classifier, save it, and score the posts stream with the saved model.
+
+    Predictions are appended per batch to a table (post time, raw text, predicted label).
+    """
+    from pyspark.ml import PipelineModel
+
+    from pulsewire.plans.classifier import predict, split_archive, train_sentiment_model
+
+    use_utc(spark)
+    run = run_folder(spark, "model_scores")
+    train, _ = split_archive(read_table(spark, base, "post_archive"))
+    train_sentiment_model(train, f"{run}/model")
+    model = PipelineModel.load(f"{run}/model")
+    posts = M.parse_posts(post_source(base).read_stream(spark), keep=()).where(F.col("text").isNotNull())
+    scored = predict(model, posts.withColumn("airline_sentiment", F.lit(None).cast("string"))) \
+        .select("tweet_created", "text", "predicted")
+    J.start_append_aggregate(scored, f"{run}/predictions", f"{run}/checkpoint",
+                             available_now=True).awaitTermination()
+    schema = _schema("tweet_created timestamp, text string, predicted string")
+    return read_batches(spark, f"{run}/predictions", schema).drop(BATCH_COLUMN)
