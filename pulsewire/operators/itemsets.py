@@ -11,6 +11,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# With a threshold of one basket every subset of a basket is frequent; beyond this
+# basket size the result (2^size sets) is refused rather than enumerated.
+MAX_ITEMS_AT_ONE_BASKET = 20
+
 # Largest candidate set joined to the baskets by broadcast; beyond it a shuffle join is used.
 MAX_BROADCAST_CANDIDATES = 200_000
 
@@ -86,6 +90,12 @@ def frequent_sets(baskets: DataFrame, basket: str, item: str, min_support: float
     if n == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint, support double")
     min_count = max(1, math.ceil(Fraction(str(min_support)) * n))
+    if min_count == 1:
+        largest = sets.agg(F.max(F.size("items"))).first()[0] or 0
+        if largest > MAX_ITEMS_AT_ONE_BASKET:
+            raise ValueError(
+                f"support {min_support} of {n} baskets is a single basket: every subset of a "
+                f"{largest}-item basket would be frequent (2^{largest} sets); raise min_support")
     model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n).fit(sets)
     return (
         model.freqItemsets.where(F.col("freq") >= min_count)

@@ -14,6 +14,7 @@ from pulsewire.catalog import read_table
 from pulsewire.functions import messages as M
 from pulsewire.functions.numbers import DECIMAL_PATTERN
 from pulsewire.functions.orders import INVOICE_KEYS, cleanse_orders
+from pulsewire.operators.partitions import spread
 from pulsewire.operators.sessions import sessionize
 from pulsewire.operators.topk import top_k
 from pulsewire.session import use_utc
@@ -25,7 +26,7 @@ RFM_REFERENCE_TIME = "2026-03-01 00:00:00"
 def orders_parse(spark: SparkSession, base: str) -> DataFrame:
     """Every order message decoded into its eight raw strings and the broker timestamp."""
     use_utc(spark)
-    return M.parse_orders(read_table(spark, base, "order_topic"))
+    return M.parse_orders(spread(read_table(spark, base, "order_topic")))
 
 
 def orders_cleanse(spark: SparkSession, base: str) -> DataFrame:
@@ -231,3 +232,27 @@ def customer_segments_kmeans(spark: SparkSession, base: str, k: int = 4, seed: i
 
     rfm = customer_rfm(spark, base).where(F.col("recency_days").isNotNull())
     return kmeans_segments(rfm, "CustomerID", ["recency_days", "frequency", "monetary"], k, seed)
+
+
+def order_returns_by_product(spark: SparkSession, base: str) -> DataFrame:
+    """Cancelled units and value per product, from the signed quantities the cleanse clamps to zero.
+
+    Cancellation lines (Invoice starting with ``C``, customer present) carry
+    negative quantities; cleansing sets them to zero so invoice totals ignore
+    refunds. This report keeps them: per StockCode the cancelled invoices and
+    lines, returned units (minus the negative quantities) and their value
+    (price, negatives as zero, times returned units, rounded to cents per line).
+    """
+    from pulsewire.functions.numbers import clamp_non_negative, parse_decimal
+
+    p = orders_parse(spark, base).where(
+        F.col("CustomerID").isNotNull() & F.col("Invoice").startswith("C") & F.col("StockCode").isNotNull())
+    qty = parse_decimal(F.col("Quantity"))
+    returned = F.when(qty < 0, -qty)
+    value = F.round(clamp_non_negative(parse_decimal(F.col("Price"))) * returned, 2)
+    return p.groupBy("StockCode").agg(
+        F.count_distinct("Invoice").alias("invoices"),
+        F.count("*").alias("lines"),
+        F.coalesce(F.sum(returned), F.lit(0)).cast("double").alias("units"),
+        F.coalesce(F.sum(value), F.lit(0)).cast("double").alias("value"),
+    )

@@ -173,3 +173,17 @@ SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS day, "partition", "o
        timezone('UTC', "timestamp") AS "timestamp", value
 FROM (SELECT * FROM post_topic UNION ALL SELECT * FROM order_topic) t
 """
+
+ORDER_RETURNS_BY_PRODUCT_SQL = f"""
+WITH p AS (
+  SELECT "Invoice", "StockCode",
+         CASE WHEN regexp_full_match(trim("Quantity"), {_DEC}) THEN CAST(trim("Quantity") AS DECIMAL(20,6)) END AS q,
+         {_amount('"Price"')} AS price
+  FROM ({ORDERS_PARSE_SQL}) x
+  WHERE "CustomerID" IS NOT NULL AND starts_with("Invoice", 'C') AND "StockCode" IS NOT NULL),
+r AS (SELECT *, CASE WHEN q < 0 THEN -q END AS returned FROM p)
+SELECT "StockCode", count(DISTINCT "Invoice") AS invoices, count(*) AS lines,
+       CAST(coalesce(sum(returned), 0) AS DOUBLE) AS units,
+       CAST(coalesce(sum(round(price * returned, 2)), 0) AS DOUBLE) AS value
+FROM r GROUP BY "StockCode"
+"""

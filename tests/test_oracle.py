@@ -47,6 +47,7 @@ BATCH = {
     "customer_sessions": (orders.customer_sessions, orders_sql.CUSTOMER_SESSIONS_SQL),
     "order_lateness_report": (orders.order_lateness_report, orders_sql.ORDER_LATENESS_REPORT_SQL),
     "product_pairs": (orders.product_pairs, orders_sql.PRODUCT_PAIRS_SQL),
+    "order_returns_by_product": (orders.order_returns_by_product, orders_sql.ORDER_RETURNS_BY_PRODUCT_SQL),
     "segment_values": (accounts.segment_values, accounts_sql.SEGMENT_VALUES_SQL),
     "segment_rows": (accounts.segment_rows, accounts_sql.SEGMENT_ROWS_SQL),
     "square_numbers": (accounts.square_numbers, accounts_sql.SQUARE_NUMBERS_SQL),
