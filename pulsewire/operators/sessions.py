@@ -1,10 +1,22 @@
-"""Sessionization: split each key's events where the idle gap exceeds a bound."""
+"""Sessionization: split each key's events where the idle gap exceeds a bound.
+
+Sorting every event of a key in one window partition would put a key that
+holds a large share of the events in one task. Instead events are bucketed by
+time into buckets as wide as the gap. Within a bucket all events are less than
+a gap apart, so a session can only start at a bucket's earliest event, and it
+does exactly when the previous non-empty bucket of the key ended more than a
+gap earlier. The ordered pass per key runs over bucket summaries (one row per
+key and bucket, bounded by the key's time span, not its event count); events
+then join their bucket's session start and are aggregated per session.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsewire.functions.numbers import floor_div
+
 
 def sessionize(events: DataFrame, key: str, time_col: str, gap_seconds: int,
                sums: dict[str, str] | None = None) -> DataFrame:
@@ -13,19 +25,28 @@ def sessionize(events: DataFrame, key: str, time_col: str, gap_seconds: int,
     A new session starts when the time since the key's previous event is more
     than ``gap_seconds``; a gap of exactly ``gap_seconds`` stays in the session.
     ``sums`` maps decimal columns to output names; they are summed exactly and
-    returned as doubles. Events are sorted per key (a window partitioned by
-    ``key``), then each session is aggregated.
+    returned as doubles. Events with a NULL time are ignored.
     """
     sums = sums or {}
-    w = Window.partitionBy(key).orderBy(time_col)
-    prev = F.lag(time_col).over(w)
-    gap = F.unix_micros(F.col(time_col)) - F.unix_micros(prev)
-    starts = F.when(prev.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
-    sid = F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = events.withColumn("_start", starts).withColumn("_sid", sid)
-    return marked.groupBy(key, "_sid").agg(
-        F.min(time_col).alias("session_start"),
-        F.max(time_col).alias("session_end"),
-        F.count("*").alias("invoices"),
-        *[F.sum(c).cast("double").alias(name) for c, name in sums.items()],
-    ).drop("_sid")
+    gap = F.lit(gap_seconds * 1_000_000).cast("bigint")
+    e = (events.where(F.col(time_col).isNotNull())
+         .withColumn("_us", F.unix_micros(time_col))
+         .withColumn("_b", floor_div(F.col("_us"), gap)))
+    buckets = e.groupBy(key, "_b").agg(F.min("_us").alias("_lo"), F.max("_us").alias("_hi"))
+    w = Window.partitionBy(key).orderBy("_b")
+    prev_hi = F.lag("_hi").over(w)
+    starts_here = prev_hi.isNull() | (F.col("_lo") - prev_hi > gap)
+    start = F.last(F.when(starts_here, F.col("_lo")), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    owner = buckets.select(key, "_b", start.alias("_start"))
+    return (
+        e.join(owner, [key, "_b"])
+        .groupBy(key, "_start")
+        .agg(
+            F.min(time_col).alias("session_start"),
+            F.max(time_col).alias("session_end"),
+            F.count("*").alias("invoices"),
+            *[F.sum(c).cast("double").alias(name) for c, name in sums.items()],
+        )
+        .drop("_start")
+    )

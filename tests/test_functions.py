@@ -170,3 +170,38 @@ def test_word_count_keeps_case_punctuation_and_empty_tokens(spark):
 def test_sentences(spark, text, want):
     got = spark.createDataFrame([(text,)], "text string").select(X.sentences(F.col("text")).alias("s")).first().s
     assert got == want
+
+
+def test_sessions_match_brute_force(spark):
+    from decimal import Decimal
+
+    from pulsewire.operators.sessions import sessionize
+
+    rng = random.Random(5)
+    base = dt.datetime(2026, 1, 1)
+    gap = dt.timedelta(minutes=30)
+    rows = []
+    # one hot customer with many purchases, a few quiet ones, exact-gap and tied times
+    t = base
+    for i in range(400):
+        t += rng.choice([dt.timedelta(minutes=30), dt.timedelta(minutes=31), dt.timedelta(0),
+                         dt.timedelta(minutes=5), dt.timedelta(hours=3), dt.timedelta(minutes=29, seconds=59)])
+        rows.append(("hot", f"h{i}", t, Decimal("1.25")))
+    for c in ("a", "b", "c"):
+        for i in range(5):
+            rows.append((c, f"{c}{i}", base + dt.timedelta(minutes=rng.randint(0, 200)), Decimal("2.00")))
+    df = spark.createDataFrame(rows, "c string, inv string, t timestamp, rev decimal(20,2)")
+    got = {(r.c, r.session_start): (r.session_end, r.invoices, r.revenue)
+           for r in sessionize(df, "c", "t", 1800, {"rev": "revenue"}).collect()}
+    want = {}
+    for c in {r[0] for r in rows}:
+        times = sorted((r[2], r[3]) for r in rows if r[0] == c)
+        start, prev, n, rev = None, None, 0, Decimal(0)
+        for tt, rv in times:
+            if prev is None or tt - prev > gap:
+                if start is not None:
+                    want[(c, start)] = (prev, n, float(rev))
+                start, n, rev = tt, 0, Decimal(0)
+            prev, n, rev = tt, n + 1, rev + rv
+        want[(c, start)] = (prev, n, float(rev))
+    assert got == want
