@@ -91,7 +91,7 @@ def is_json_object(payload: Column) -> Column:
 
 def _bare_number_word(c: Column) -> Column:
     # A bare JSON NaN or Infinity member arrives as its token in quotes; give the word.
-    return F.when(c.rlike(r'^"([+-]?Infinity|NaN)"$'), F.regexp_extract(c, r'^"(.*)"$', 1)).otherwise(c)
+    return F.regexp_replace(c, r'^"([+-]?Infinity|NaN)"$', "$1")
 
 
 def parse_json(payload: Column, schema: T.StructType) -> Column:
@@ -99,6 +99,17 @@ def parse_json(payload: Column, schema: T.StructType) -> Column:
     return F.from_json(payload, schema)
 
 
+def parsed_fields(df: DataFrame, keep: tuple[str, ...], payload: Column, schema: T.StructType) -> DataFrame:
+    """``keep`` plus one column per schema field, parsed once per row.
+
+    The struct is expanded through a one-element ``inline`` so that filters on
+    the parsed fields stay above the parse instead of being pushed below it,
+    which would parse every payload again per filter. Every input row gives
+    exactly one output row; unparseable payloads give NULL fields.
+    """
+    return df.select(*keep, F.inline(F.array(parse_json(payload, schema))))
+
+
 def utc_time(text: Column, pattern: str, fmt: str) -> Column:
     """Parse ``text`` with ``fmt`` only when it has the exact shape ``pattern``; else NULL."""
     return F.when(text.rlike(pattern), F.try_to_timestamp(text, F.lit(fmt)))
@@ -120,21 +131,21 @@ def parse_posts(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offs
 
     Keeps the listed broker columns and the payload's ``airline``.
     """
-    m = parse_json(decode("value"), POST_MESSAGE_SCHEMA).alias("m")
-    return messages.select(*keep, m).select(
+    m = parsed_fields(messages, keep, decode("value"), POST_MESSAGE_SCHEMA)
+    return m.select(
         *keep,
-        post_time(F.col("m.tweet_created"), F.col("m.time")).alias("tweet_created"),
-        F.col("m.text").alias("text"),
-        F.col("m.airline").alias("airline"),
+        post_time(F.col("tweet_created"), F.col("time")).alias("tweet_created"),
+        "text",
+        "airline",
     )
 
 
 def parse_orders(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode order-line messages into the eight raw strings plus the broker timestamp."""
-    o = parse_json(decode("value"), ORDER_SCHEMA).alias("o")
-    return messages.select(*keep, o, "timestamp").select(
+    o = parsed_fields(messages, (*keep, "timestamp"), decode("value"), ORDER_SCHEMA)
+    return o.select(
         *keep,
-        *[_bare_number_word(F.col(f"o.{f}")).alias(f) for f in ORDER_FIELDS],
+        *[_bare_number_word(F.col(f)).alias(f) for f in ORDER_FIELDS],
         "timestamp",
     )
 
@@ -145,17 +156,17 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     Keep-alive (empty) lines, error objects without ``data`` and unparseable
     lines give no row; replayed lines give a row each.
     """
-    e = parse_json(F.col("line"), FEED_SCHEMA).alias("e")
-    return lines.select("received_at", e).where(F.col("e.data").isNotNull()).select(
+    e = parsed_fields(lines, ("received_at",), F.col("line"), FEED_SCHEMA)
+    return e.where(F.col("data").isNotNull()).select(
         "received_at",
-        F.col("e.data.id").alias("id"),
-        F.try_to_timestamp(F.col("e.data.created_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")).alias("created_at"),
-        F.col("e.data.lang").alias("lang"),
-        F.col("e.data.text").alias("text"),
-        F.when(F.col("e.data.edit_history_tweet_ids").isNotNull(),
-               F.size("e.data.edit_history_tweet_ids")).cast("int").alias("edits"),
-        F.transform("e.matching_rules", lambda r: r["id"]).alias("rule_ids"),
-        F.col("e.data.edit_history_tweet_ids").alias("edit_ids"),
+        F.col("data.id").alias("id"),
+        F.try_to_timestamp(F.col("data.created_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")).alias("created_at"),
+        F.col("data.lang").alias("lang"),
+        F.col("data.text").alias("text"),
+        F.when(F.col("data.edit_history_tweet_ids").isNotNull(),
+               F.size("data.edit_history_tweet_ids")).cast("int").alias("edits"),
+        F.transform("matching_rules", lambda r: r["id"]).alias("rule_ids"),
+        F.col("data.edit_history_tweet_ids").alias("edit_ids"),
     )
 
 

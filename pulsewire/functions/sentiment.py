@@ -158,7 +158,9 @@ def token_scorer(lex: Lexicon):
     def score_tokens(tokens: pa.Array) -> pa.Array:
         return _score_batch(tokens, words, score, has_score, intensity, is_int, is_neg)
 
-    return score_tokens
+    # Marked non-deterministic only so that filters on the score are not pushed
+    # below it, which would run the scorer twice; the score itself is a pure function.
+    return score_tokens.asNondeterministic()
 
 
 def polarity_scorer(spark: SparkSession, lexicon: DataFrame):
@@ -225,4 +227,4 @@ def sentence_scorer(lex: Lexicon):
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), scores, mask=nested.is_null())
 
-    return score_sentences
+    return score_sentences.asNondeterministic()

@@ -9,7 +9,7 @@ not drowned by the majority label) predicts ``negative``, ``neutral`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewire.catalog import read_table
@@ -54,19 +54,17 @@ def sentiment_pipeline(num_features: int = 1 << 16):
 
 
 def with_class_weights(rows: DataFrame) -> DataFrame:
-    """Weight each row by ``N / (labels * rows of its label)``: every label weighs the same in total."""
+    """Weight each row by ``N / (labels * rows of its label)``: every label weighs the same in total.
+
+    The per-label counts are one row per label (three), so they are broadcast.
+    """
     counts = rows.groupBy("airline_sentiment").agg(F.count("*").alias("n_label"))
-    total = F.sum("n_label").over(_all()) / F.count("*").over(_all())
-    weights = counts.select("airline_sentiment", (total / F.col("n_label")).alias("weight"))
+    whole = Window.partitionBy()
+    mean = F.sum("n_label").over(whole) / F.count("*").over(whole)
+    weights = counts.select("airline_sentiment", (mean / F.col("n_label")).alias("weight"))
     return rows.join(F.broadcast(weights), "airline_sentiment")
 
 
-def _all():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
-
-
 def train_sentiment_model(train: DataFrame, path: str | None = None):
     """Fit the pipeline on labelled rows (``text``, ``airline_sentiment``); save it to ``path``."""
     from pyspark.ml.feature import IndexToString

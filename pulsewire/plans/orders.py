@@ -7,7 +7,7 @@ total does not depend on how partitions were combined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewire.catalog import read_table
@@ -107,16 +107,10 @@ def product_revenue_top(spark: SparkSession, base: str, k: int = 20) -> DataFram
     )
     top = top_k(per, k, [F.desc("rev_dec"), F.asc("StockCode")])
     return top.select(
-        F.row_number().over(_rank_window([F.desc("rev_dec"), F.asc("StockCode")])).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(F.desc("rev_dec"), F.asc("StockCode"))).cast("int").alias("rank"),
         "StockCode", F.col("rev_dec").cast("double").alias("revenue"), "lines", "units")
 
 
-def _rank_window(order):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order)
-
-
 def customer_rfm(spark: SparkSession, base: str) -> DataFrame:
     """Recency, frequency and monetary value per customer, for retail segmentation."""
     c = _cleansed(spark, base).where(F.col("CustomerID") != "")

@@ -11,6 +11,7 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +68,6 @@ def read_topic(spark: SparkSession, source: Topic, checkpoint: str) -> DataFrame
     """The topic as a stream; a folder topic read from ``latest`` is primed first."""
     stream = source.read_stream(spark)
     if source.from_latest and not source.servers:
-        import os
-
         local = checkpoint.removeprefix("file:")
         if "://" in checkpoint or not os.path.exists(f"{local}/offsets"):
             prime_from_latest(stream, checkpoint)
