@@ -69,9 +69,12 @@ def train_sentiment_model(train: DataFrame, path: str | None = None):
     """Fit the pipeline on labelled rows (``text``, ``airline_sentiment``); save it to ``path``."""
     from pyspark.ml.feature import IndexToString
 
-    labelled = with_class_weights(train.where(F.col("airline_sentiment").isin(*LABELS)))
-    pipeline, _ = sentiment_pipeline()
-    model = pipeline.fit(labelled)
+    labelled = with_class_weights(train.where(F.col("airline_sentiment").isin(*LABELS))).persist()
+    try:
+        pipeline, _ = sentiment_pipeline()
+        model = pipeline.fit(labelled)
+    finally:
+        labelled.unpersist()
     labels = model.stages[-2].labels
     from pyspark.ml import PipelineModel
 

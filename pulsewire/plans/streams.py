@@ -22,12 +22,21 @@ from pulsewire.sources.topics import Topic, table_topic
 from pulsewire.streaming import jobs as J
 
 
+def _parallelism() -> int | None:
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    return sc.defaultParallelism if sc else None
+
+
 def post_source(base: str, starting_offsets: str = "earliest") -> Topic:
-    return table_topic(base, "post_topic", "posts", starting_offsets)
+    """The posts topic replayed from its table, each micro-batch spread over the cluster's cores."""
+    return table_topic(base, "post_topic", "posts", starting_offsets, _parallelism())
 
 
 def order_source(base: str, starting_offsets: str = "earliest") -> Topic:
-    return table_topic(base, "order_topic", "orders", starting_offsets)
+    """The orders topic replayed from its table, each micro-batch spread over the cluster's cores."""
+    return table_topic(base, "order_topic", "orders", starting_offsets, _parallelism())
 
 
 def _lexicon(spark: SparkSession, base: str) -> DataFrame:
@@ -201,7 +210,8 @@ def topic_to_landing(spark: SparkSession, base: str) -> DataFrame:
     """Both raw topics landed as Parquet partitioned by topic and day, read back."""
     use_utc(spark)
     run = run_folder(spark, "landing")
-    J.start_landing(spark, [post_source(base), order_source(base)], f"{run}/landing",
+    raw = [table_topic(base, "post_topic", "posts"), table_topic(base, "order_topic", "orders")]
+    J.start_landing(spark, raw, f"{run}/landing",
                     f"{run}/checkpoint", available_now=True).awaitTermination()
     return spark.read.parquet(f"{run}/landing").select(
         "topic", "day", "partition", "offset", "timestamp", "value")

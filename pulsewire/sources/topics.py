@@ -24,7 +24,9 @@ class Topic:
     message files, optionally narrowed by the file-name ``glob``.
     ``starting_offsets`` is ``latest`` (only messages that arrive after the
     first start, as a live job wants) or ``earliest``; a restarted query always
-    resumes from its checkpoint instead.
+    resumes from its checkpoint instead. ``min_partitions`` spreads each
+    micro-batch over at least that many tasks: Kafka splits offset ranges
+    itself, a folder topic is repartitioned round-robin.
     """
 
     name: str
@@ -34,6 +36,7 @@ class Topic:
     starting_offsets: str = "latest"
     max_files_per_trigger: int | None = None
     kafka_options: tuple[tuple[str, str], ...] = ()
+    min_partitions: int | None = None
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         if self.servers:
@@ -41,6 +44,8 @@ class Topic:
                  .option("kafka.bootstrap.servers", self.servers)
                  .option("subscribe", self.name)
                  .option("startingOffsets", self.starting_offsets))
+            if self.min_partitions:
+                r = r.option("minPartitions", str(self.min_partitions))
             for k, v in self.kafka_options:
                 r = r.option(k, v)
             return r.load()
@@ -49,7 +54,8 @@ class Topic:
             r = r.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return r.parquet(self.folder)
+        stream = r.parquet(self.folder)
+        return stream.repartition(self.min_partitions) if self.min_partitions else stream
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
         if self.servers:
@@ -70,6 +76,8 @@ class Topic:
         return self.starting_offsets == "latest"
 
 
-def table_topic(tables_dir: str, table: str, name: str, starting_offsets: str = "earliest") -> Topic:
+def table_topic(tables_dir: str, table: str, name: str, starting_offsets: str = "earliest",
+                min_partitions: int | None = None) -> Topic:
     """A folder topic over one message table stored as ``<table>.parquet`` in ``tables_dir``."""
-    return Topic(name=name, folder=tables_dir, glob=f"{table}.parquet", starting_offsets=starting_offsets)
+    return Topic(name=name, folder=tables_dir, glob=f"{table}.parquet", starting_offsets=starting_offsets,
+                 min_partitions=min_partitions)
