@@ -24,7 +24,7 @@ from pulsewire.functions import text as X
 from pulsewire.functions.orders import INVOICE_KEYS, cleanse_orders
 from pulsewire.functions.sentiment import load_lexicon, token_scorer
 from pulsewire.sinks.console import show_batch
-from pulsewire.sinks.jdbc import append_rows
+from pulsewire.sinks.jdbc import append_rows, upsert_rows
 from pulsewire.sinks.tables import write_batch
 from pulsewire.sources.topics import Topic
 
@@ -174,7 +174,8 @@ def running_invoice_totals(lines: DataFrame) -> DataFrame:
 
 def start_invoice_job(spark: SparkSession, source: Topic, changelog: str, checkpoint: str, *,
                       console: bool = False, watermark: str | None = None, late_table: str | None = None,
-                      every: str = EVERY, available_now: bool = False) -> StreamingQuery:
+                      jdbc: dict | None = None, every: str = EVERY,
+                      available_now: bool = False) -> StreamingQuery:
     """The invoice job: a running total per invoice, emitted in update mode.
 
     Each micro-batch emits the new total of every key it touched; the rows are
@@ -183,6 +184,10 @@ def start_invoice_job(spark: SparkSession, source: Topic, changelog: str, checkp
     (:func:`pulsewire.sinks.tables.latest_per_key`). Offsets and aggregation
     state live in the checkpoint, so a restart resumes where it stopped.
 
+    With ``jdbc`` (``{"url", "table", "properties"}``) every batch is also
+    upserted by the five-column key into that relational table, which then
+    holds the current totals.
+
     With ``watermark`` (e.g. ``"2 days"``) on ``InvoiceDate``, state of invoices
     older than the bound is evicted and later lines for them are dropped; lines
     with no date never reach the watermark and go to ``late_table`` instead.
@@ -197,6 +202,8 @@ def start_invoice_job(spark: SparkSession, source: Topic, changelog: str, checkp
         out.persist()
         try:
             write_batch(out, changelog, batch_id)
+            if jdbc:
+                upsert_rows(out, jdbc["url"], jdbc["table"], list(INVOICE_KEYS), jdbc.get("properties"))
             if console:
                 show_batch(out, batch_id, truncate=False)
         finally:
