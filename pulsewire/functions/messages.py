@@ -121,9 +121,14 @@ def post_time(tweet_created: Column, epoch_seconds: Column) -> Column:
     return F.coalesce(archived, F.timestamp_seconds(epoch_seconds))
 
 
-def invoice_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` read as UTC, independent of the session zone; else NULL."""
-    return utc_time(F.concat(text, F.lit(" +0000")), POST_TIME_PATTERN, POST_TIME_FORMAT)
+def invoice_time(text: Column, extra_formats: tuple[str, ...] = ()) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` read as UTC, independent of the session zone; else NULL.
+
+    ``extra_formats`` (e.g. ``"M/d/yyyy H:mm"``) are tried in order when the
+    standard form does not match; they are read in the session time zone.
+    """
+    standard = utc_time(F.concat(text, F.lit(" +0000")), POST_TIME_PATTERN, POST_TIME_FORMAT)
+    return F.coalesce(standard, *[F.try_to_timestamp(text, F.lit(f)) for f in extra_formats])
 
 
 def parse_posts(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

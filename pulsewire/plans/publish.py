@@ -15,6 +15,7 @@ from pulsewire.functions import messages as M
 from pulsewire.plans.feed import normalise_feed
 from pulsewire.session import run_folder, use_utc
 from pulsewire.sinks.topics import publish
+from pulsewire.sources.files import read_csv_strings
 from pulsewire.sources.topics import Topic
 
 
@@ -48,3 +49,12 @@ def feed_normalise(spark: SparkSession, base: str, topic: Topic | None = None) -
     msgs = live_messages(read_table(spark, base, "feed_capture"))
     back = _published(spark, "posts", msgs, topic)
     return back.select(F.from_json(M.decode("value"), M.LIVE_MESSAGE_SCHEMA).alias("m")).select("m.*")
+
+
+def publish_csv_archive(spark: SparkSession, csv_path: str, topic: Topic) -> None:
+    """Publish an exported post archive (header CSV, every field a string) to ``topic``.
+
+    Quoted fields may span lines; empty fields stay ``""`` in the messages.
+    """
+    archive = read_csv_strings(spark, csv_path, list(M.POST_FIELDS))
+    publish(archive_messages(archive), topic)

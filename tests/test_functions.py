@@ -205,3 +205,42 @@ def test_sessions_match_brute_force(spark):
             prev, n, rev = tt, n + 1, rev + rv
         want[(c, start)] = (prev, n, float(rev))
     assert got == want
+
+
+def test_csv_archive_round_trips_through_a_topic(spark, tmp_path):
+    from pulsewire.functions.messages import ARCHIVE_SCHEMA, POST_FIELDS, decode
+    from pulsewire.plans.publish import publish_csv_archive
+    from pulsewire.sources.topics import Topic
+
+    # Made-up archive rows: a quoted comma, a doubled quote, a line break and empty fields.
+    rows = [["1", "negative", "1.0", "Late Flight", "0.7", "Air X", "", "user_1", "", "0",
+             'late, "again"\nreally', "", "2015-02-21 15:42:29 -0800", "", "Quito"],
+            ["2", "positive", "1.0", "", "", "Air Y", "", "user_2", "", "1", "great crew", "", "", "", ""]]
+
+    def cell(v):
+        return '"' + v.replace('"', '""') + '"' if any(c in v for c in ',"\n') else v
+
+    path = tmp_path / "archive.csv"
+    path.write_text(",".join(POST_FIELDS) + "\n" + "".join(",".join(cell(v) for v in r) + "\n" for r in rows))
+    topic = Topic(name="posts", folder=str(tmp_path / "topic"))
+    publish_csv_archive(spark, str(path), topic)
+    back = topic.read_batch(spark).select(F.from_json(decode("value"), ARCHIVE_SCHEMA).alias("m")).select("m.*")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows)
+
+
+def test_typed_csv_and_text_lines(spark, tmp_path):
+    from pulsewire.sources.files import read_csv_typed, read_lines
+
+    # Made-up account rows.
+    (tmp_path / "accounts.csv").write_text("age,job,balance\n30,admin.,969\n,blue-collar,-374\n")
+    df = read_csv_typed(spark, str(tmp_path / "accounts.csv"))
+    assert dict(df.dtypes) == {"age": "int", "job": "string", "balance": "int"}
+    assert df.where(F.col("age").isNull()).count() == 1
+    (tmp_path / "t.txt").write_text("a b\n\nc\n")
+    assert [r.value for r in read_lines(spark, str(tmp_path / "t.txt")).collect()] == ["a b", "", "c"]
+
+
+def test_invoice_time_extra_formats(spark):
+    df = spark.createDataFrame([("2025-12-01 08:26:00",), ("12/1/2010 8:26",), ("junk",)], "d string")
+    got = [r.t for r in df.select(M.invoice_time(F.col("d"), ("M/d/yyyy H:mm",)).alias("t")).collect()]
+    assert got == [dt.datetime(2025, 12, 1, 8, 26), dt.datetime(2010, 12, 1, 8, 26), None]
