@@ -85,7 +85,7 @@ def hourly_polarity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_message_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Judge every post message: ``null_value``, ``not_object``, ``no_text``, ``no_time`` or ``ok``."""
+    """Check every post message: ``null_value``, ``not_object``, ``no_text``, ``no_time`` or ``ok``."""
     use_utc(spark)
     topic = read_table(spark, base, "post_topic")
     return post_message_status(topic).select("partition", "offset", "status")
