@@ -274,3 +274,22 @@ def heavy_hitter_words_approx(spark: SparkSession, base: str, support: float = 0
 
     words = _archive(spark, base).select(F.explode(X.clean_tokens(F.col("text"))).alias("word"))
     return heavy_hitters(words, "word", support, error)
+
+
+def post_lateness_report(spark: SparkSession, base: str) -> DataFrame:
+    """How late post messages reach the topic relative to their post time, per UTC day of post time.
+
+    Per day: messages with a post time, late ones (broker time more than an hour
+    after post time, the bound the hourly windows wait for), the largest lag in
+    seconds, and messages stamped before their post time. Retried copies count.
+    """
+    use_utc(spark)
+    p = M.parse_posts(read_table(spark, base, "post_topic"), keep=("timestamp",))
+    lag = (F.unix_micros("timestamp") - F.unix_micros("tweet_created")) / F.lit(1_000_000.0)
+    q = p.where(F.col("tweet_created").isNotNull()).select("tweet_created", lag.alias("lag"))
+    return q.groupBy(F.to_date("tweet_created").alias("day")).agg(
+        F.count("*").alias("posts"),
+        F.count_if(F.col("lag") > 3600).alias("late_posts"),
+        F.max("lag").alias("max_lag_seconds"),
+        F.count_if(F.col("lag") < 0).alias("negative_lag_posts"),
+    )

@@ -223,3 +223,11 @@ SELECT airline, CAST(rank AS INTEGER) AS rank, tweet_id, text, polarity FROM r W
 """
 
 ARCHIVE_TO_TOPIC_SQL = "SELECT * FROM post_archive"
+
+POST_LATENESS_REPORT_SQL = f"""
+WITH l AS (SELECT tweet_created, date_diff('microsecond', tweet_created, timezone('UTC', "timestamp")) / 1000000.0 AS lag
+           FROM ({POSTS_PARSED_SQL}) p WHERE tweet_created IS NOT NULL)
+SELECT CAST(tweet_created AS DATE) AS day, count(*) AS posts, count(*) FILTER (WHERE lag > 3600) AS late_posts,
+       max(lag) AS max_lag_seconds, count(*) FILTER (WHERE lag < 0) AS negative_lag_posts
+FROM l GROUP BY ALL
+"""

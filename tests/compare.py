@@ -10,6 +10,11 @@ from collections import Counter
 
 import duckdb
 
+def data_dir(name: str) -> str:
+    """A tables folder (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``) under ``TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 TABLES = ("post_topic", "order_topic", "post_archive", "feed_capture", "accounts", "corpus_lines", "lexicon")
 
 

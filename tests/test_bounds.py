@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from pulsewire.catalog import read_table
 from pulsewire.plans import accounts, classifier, orders, posts, streams
 

@@ -9,8 +9,7 @@ import os
 
 import pytest
 
-from compare import diff, duck, rows_of_spark, rows_of_sql
-from conftest import data_dir
+from compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
 from pulsewire.plans import (accounts, accounts_sql, corpus, feed, feed_sql, orders, orders_sql, posts,
                              posts_sql, publish, streams)
 
@@ -24,6 +23,7 @@ BATCH = {
     "polarity_timeline": (posts.polarity_timeline, posts_sql.POLARITY_TIMELINE_SQL),
     "latest_scored_posts": (posts.latest_scored_posts, posts_sql.LATEST_SCORED_POSTS_SQL),
     "hourly_polarity": (posts.hourly_polarity, posts_sql.HOURLY_POLARITY_SQL),
+    "post_lateness_report": (posts.post_lateness_report, posts_sql.POST_LATENESS_REPORT_SQL),
     "post_message_quarantine": (posts.post_message_quarantine, posts_sql.POST_MESSAGE_QUARANTINE_SQL),
     "word_count_clean": (posts.word_count_clean, posts_sql.WORD_COUNT_CLEAN_SQL),
     "hashtag_counts": (posts.hashtag_counts, posts_sql.HASHTAG_COUNTS_SQL),
