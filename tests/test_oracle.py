@@ -103,7 +103,8 @@ def test_batch_query_matches_sql(spark, cons, dataset, name):
     _check(spark, cons, dataset, name, fn, sql)
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(STREAMS))
-def test_stream_query_matches_sql(spark, cons, name):
+def test_stream_query_matches_sql(spark, cons, dataset, name):
     fn, sql = STREAMS[name]
-    _check(spark, cons, "sf0.001", name, fn, sql)
+    _check(spark, cons, dataset, name, fn, sql)
