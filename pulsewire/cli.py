@@ -7,6 +7,7 @@
 ``word-count`` reads text files (a file, folder or glob) line by line and
 writes every space-separated token with its count as Parquet; ``invoice-totals``
 writes the total per invoice; ``timeline`` prints the ten earliest scored posts.
+An output folder that already exists is an error; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(app_name=f"pulsewire-{args.job}")
     if args.job == "word-count":
-        corpus.word_count_files(spark, args.input).write.mode("overwrite").parquet(args.output)
+        corpus.word_count_files(spark, args.input).write.parquet(args.output)
     elif args.job == "invoice-totals":
-        orders.invoice_totals(spark, args.tables).write.mode("overwrite").parquet(args.output)
+        orders.invoice_totals(spark, args.tables).write.parquet(args.output)
     else:
         posts.polarity_timeline(spark, args.tables).show(truncate=False)
     spark.stop()
