@@ -137,8 +137,17 @@ def invoice_changelog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invoice_totals_watermark(spark: SparkSession, base: str, lateness: str = "2 days") -> DataFrame:
-    """Running invoice totals with a lateness bound on the invoice date; undated lines set aside."""
-    run, changelog = invoice_changelog_table(spark, base, watermark=lateness)
+    """Running invoice totals with a lateness bound on the invoice date; undated lines set aside.
+
+    The undated lines land in ``undated`` beside the changelog of the run.
+    """
+    use_utc(spark)
+    run = run_folder(spark, "invoices_bounded")
+    changelog = f"{run}/invoice_changelog"
+    J.start_invoice_job(spark, order_source(base), changelog, f"{run}/checkpoint", watermark=lateness,
+                        late_table=f"{run}/undated", available_now=True).awaitTermination()
+    for q in spark.streams.active:
+        q.awaitTermination()
     return current_totals(spark, changelog)
 
 

@@ -244,3 +244,36 @@ def test_invoice_time_extra_formats(spark):
     df = spark.createDataFrame([("2025-12-01 08:26:00",), ("12/1/2010 8:26",), ("junk",)], "d string")
     got = [r.t for r in df.select(M.invoice_time(F.col("d"), ("M/d/yyyy H:mm",)).alias("t")).collect()]
     assert got == [dt.datetime(2025, 12, 1, 8, 26), dt.datetime(2010, 12, 1, 8, 26), None]
+
+
+def test_invoice_watermark_drops_lines_older_than_the_bound(spark, tmp_path):
+    from pulsewire.functions.messages import TOPIC_SCHEMA
+    from pulsewire.sinks.tables import latest_per_key, read_batches
+    from pulsewire.sources.topics import Topic
+    from pulsewire.streaming import jobs as J
+
+    def piece(name, lines):
+        rows = [(None, _order(invoice=inv, date=d, qty="1", price=p).encode(), "orders", 0, i,
+                 dt.datetime(2026, 3, 1), 0) for i, (inv, d, p) in enumerate(lines)]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "topic" / name))
+
+    # Made-up order lines: invoice 1 is old, invoice 2 is current; the second piece
+    # brings one more line for each, and a line without a date.
+    piece("p0", [("1", "2026-01-01 10:00:00", "1.00"), ("2", "2026-02-20 10:00:00", "2.00")])
+    topic = Topic(name="orders", folder=str(tmp_path / "topic" / "*"), starting_offsets="earliest",
+                  max_files_per_trigger=1)
+    cp, log, undated = str(tmp_path / "cp"), str(tmp_path / "log"), str(tmp_path / "undated")
+    J.start_invoice_job(spark, topic, log, cp, watermark="2 days", late_table=undated,
+                        available_now=True).awaitTermination()
+    for q in spark.streams.active:
+        q.awaitTermination()
+    piece("p1", [("1", "2026-01-01 10:00:00", "5.00"), ("2", "2026-02-20 10:00:00", "7.00"),
+                 ("3", None, "1.00")])
+    J.start_invoice_job(spark, topic, log, cp, watermark="2 days", late_table=undated,
+                        available_now=True).awaitTermination()
+    for q in spark.streams.active:
+        q.awaitTermination()
+    totals = {r.Invoice: r.total_amount for r in latest_per_key(
+        read_batches(spark, log, J.INVOICE_SCHEMA), ["Invoice"], ["total_amount"]).collect()}
+    assert totals == {"1": 1.0, "2": 9.0}
+    assert [r.Invoice for r in spark.read.parquet(undated).collect()] == ["3"]
