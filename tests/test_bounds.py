@@ -6,7 +6,6 @@ import math
 from collections import Counter
 from itertools import combinations
 
-import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
