@@ -196,3 +196,17 @@ def test_invoice_totals_upserted_into_a_database_equal_the_batch_totals(spark):
     table = spark.read.format("jdbc").option("url", url).option("dbtable", "invoice_totals").load()
     total = orders.invoice_totals(spark, base)
     assert table.exceptAll(total).count() == 0 and total.exceptAll(table).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    base = data_dir("odd")
+    jobs = (orders.invoice_totals, orders.customer_sessions, orders.revenue_rollup, posts.hourly_polarity)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(map(tuple, job(spark, base).collect()), key=repr) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
