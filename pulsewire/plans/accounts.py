@@ -21,9 +21,19 @@ def _accounts(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "accounts")
 
 
+def segments(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column`` (exact text, NULL included): the segment choices."""
+    return df.select(column).distinct()
+
+
+def filter_segment(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows of one segment, by exact equality."""
+    return df.where(F.col(column) == value)
+
+
 def segment_values(spark: SparkSession, base: str) -> DataFrame:
     """The distinct job values offered as segment choices (NULL included)."""
-    return _accounts(spark, base).select("job").distinct()
+    return segments(_accounts(spark, base), "job")
 
 
 def scale_columns(df: DataFrame, factors: dict[str, int | float], suffix: str = "_new") -> DataFrame:
@@ -34,7 +44,7 @@ def scale_columns(df: DataFrame, factors: dict[str, int | float], suffix: str =
 def segment_rows(spark: SparkSession, base: str, job: str = "management",
                  age_factor: int = 2, balance_factor: int = 3) -> DataFrame:
     """All rows of one segment with age and balance scaled by the given factors."""
-    rows = _accounts(spark, base).where(F.col("job") == job)
+    rows = filter_segment(_accounts(spark, base), "job", job)
     return scale_columns(rows, {"age": age_factor, "balance": balance_factor})
 
 

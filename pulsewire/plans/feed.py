@@ -37,7 +37,17 @@ def feed_edit_latest(spark: SparkSession, base: str) -> DataFrame:
     ).select("chain_id", "latest.id", "versions", "latest.text")
 
 
+def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:
+    """Posts whose language tag is exactly ``lang`` (case-sensitive; missing tags are dropped)."""
+    return posts.where(F.col("lang") == lang)
+
+
+def ingest_time(clock: F.Column | None = None) -> F.Column:
+    """Whole epoch seconds of ``clock`` (rounded down), or of the current time when none is given."""
+    return F.unix_seconds(clock if clock is not None else F.current_timestamp())
+
+
 def normalise_feed(lines: DataFrame) -> DataFrame:
     """English envelopes as live messages: ``time`` (epoch seconds of receipt) and ``text``."""
-    p = M.parse_feed(lines).where(F.col("lang") == "en")
-    return p.select(F.unix_seconds("received_at").alias("time"), "text")
+    p = filter_language(M.parse_feed(lines))
+    return p.select(ingest_time(F.col("received_at")).alias("time"), "text")
