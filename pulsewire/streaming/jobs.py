@@ -11,7 +11,6 @@ processing-time trigger.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from pulsewire.functions.sentiment import load_lexicon, token_scorer
 from pulsewire.sinks.console import show_batch
 from pulsewire.sinks.jdbc import append_rows, upsert_rows
 from pulsewire.sinks.tables import write_batch
+from pulsewire.session import path_exists
 from pulsewire.sources.topics import Topic
 
 # Micro-batch interval of the post and invoice jobs, and of the invoice console view.
@@ -67,10 +67,8 @@ def prime_from_latest(stream: DataFrame, checkpoint: str) -> None:
 def read_topic(spark: SparkSession, source: Topic, checkpoint: str) -> DataFrame:
     """The topic as a stream; a folder topic read from ``latest`` is primed first."""
     stream = source.read_stream(spark)
-    if source.from_latest and not source.servers:
-        local = checkpoint.removeprefix("file:")
-        if "://" in checkpoint or not os.path.exists(f"{local}/offsets"):
-            prime_from_latest(stream, checkpoint)
+    if source.from_latest and not source.servers and not path_exists(spark, f"{checkpoint}/offsets"):
+        prime_from_latest(stream, checkpoint)
     return stream
 
 
