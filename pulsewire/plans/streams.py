@@ -125,8 +125,7 @@ def current_totals(spark: SparkSession, changelog: str) -> DataFrame:
 def invoice_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """The whole invoice job over the orders topic; returns the current-totals table."""
     run, changelog = invoice_changelog_table(spark, base)
-    J.start_invoice_console(spark, order_source(base), f"{run}/console-checkpoint",
-                            available_now=True).awaitTermination()
+    J.start_invoice_console(spark, changelog, f"{run}/console-checkpoint", available_now=True).awaitTermination()
     return current_totals(spark, changelog)
 
 

@@ -215,12 +215,16 @@ def start_invoice_job(spark: SparkSession, source: Topic, changelog: str, checkp
     return q
 
 
-def start_invoice_console(spark: SparkSession, source: Topic, checkpoint: str, *,
+def start_invoice_console(spark: SparkSession, changelog: str, checkpoint: str, *,
                           every: str = CONSOLE_EVERY, available_now: bool = False) -> StreamingQuery:
-    """A console view of the running invoice totals, full width, on its own checkpoint."""
-    totals = running_invoice_totals(invoice_lines(read_topic(spark, source, checkpoint)))
-    out = totals.select(*INVOICE_KEYS, F.col("total_dec").cast("double").alias("total_amount"))
-    w = out.writeStream.outputMode("update").format("console").option("truncate", "false")
+    """A console view of the invoice changelog, full width, every ``every``.
+
+    It streams the changelog folder the invoice job appends to, so the running
+    totals are aggregated once, by the invoice job, and never again for the view.
+    """
+    schema = T.StructType(list(INVOICE_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+    updates = spark.readStream.schema(schema).parquet(changelog)
+    w = updates.writeStream.outputMode("append").format("console").option("truncate", "false")
     return _start(w, checkpoint, every, available_now)
 
 
