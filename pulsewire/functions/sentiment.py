@@ -27,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -228,3 +228,19 @@ def sentence_scorer(lex: Lexicon):
         return pa.ListArray.from_arrays(pa.array(offsets), scores, mask=nested.is_null())
 
     return score_sentences.asNondeterministic()
+
+
+def add_polarity(df: DataFrame, lexicon: DataFrame, tokens: Column, name: str = "polarity",
+                 max_rows: int = MAX_SHIPPED_LEXICON_ROWS) -> DataFrame:
+    """Add ``name``: the polarity of the token arrays ``tokens``, for a lexicon of any size.
+
+    A lexicon of at most ``max_rows`` usable rows is shipped to the tasks and
+    scored by the Arrow UDF (no shuffle). A larger one is never brought to the
+    driver: rows get a key and are scored by joins (:func:`score_tokens_by_join`).
+    """
+    if lexicon_rows(lexicon).limit(max_rows + 1).count() <= max_rows:
+        return df.withColumn(name, token_scorer(load_lexicon(lexicon, max_rows))(tokens))
+    keyed = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_toks", tokens)
+    scored = score_tokens_by_join(keyed, "_rid", "_toks", lexicon)
+    return scored.withColumnRenamed("polarity", "_polarity").drop("_rid", "_toks") \
+        .withColumnRenamed("_polarity", name)

@@ -14,7 +14,7 @@ from pulsewire.catalog import read_table
 from pulsewire.functions import messages as M
 from pulsewire.functions import text as X
 from pulsewire.functions.numbers import DECIMAL_PATTERN, parse_integer, round_half_away_ratio
-from pulsewire.functions.sentiment import load_lexicon, sentence_scorer, token_scorer
+from pulsewire.functions.sentiment import add_polarity, load_lexicon, sentence_scorer
 from pulsewire.operators.partitions import spread
 from pulsewire.operators.topk import keep_latest, top_k, top_k_per_group
 from pulsewire.session import use_utc
@@ -24,13 +24,13 @@ def _archive(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "post_archive")
 
 
-def _scorer(spark: SparkSession, base: str):
-    return token_scorer(load_lexicon(read_table(spark, base, "lexicon")))
+def _lexicon(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "lexicon")
 
 
-def with_polarity(df: DataFrame, scorer, text_col: str = "text") -> DataFrame:
+def with_polarity(df: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``polarity`` (double) scored from the cleaned tokens of ``text_col``; raw text kept."""
-    return df.withColumn("polarity", scorer(X.clean_tokens(F.col(text_col))))
+    return add_polarity(df, lexicon, X.clean_tokens(F.col(text_col)))
 
 
 # ---------------------------------------------------------------- posts topic
@@ -52,7 +52,7 @@ def scored_messages(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     topic = spread(read_table(spark, base, "post_topic").select("value", "partition", "offset"))
     parsed = M.parse_posts(topic, keep=())
-    return with_polarity(parsed, _scorer(spark, base))
+    return with_polarity(parsed, _lexicon(spark, base))
 
 
 def _as_stored(df: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def text_clean_steps(spark: SparkSession, base: str) -> DataFrame:
 def post_polarity(spark: SparkSession, base: str) -> DataFrame:
     """Polarity of every archived post from its cleaned tokens; the raw text is kept."""
     a = spread(_archive(spark, base).select("tweet_id", "text"))
-    return with_polarity(a, _scorer(spark, base)).select("tweet_id", "text", "polarity")
+    return with_polarity(a, _lexicon(spark, base)).select("tweet_id", "text", "polarity")
 
 
 def _sentence_scores(df: DataFrame, spark: SparkSession, base: str) -> DataFrame:
@@ -221,7 +221,7 @@ def distinct_posters_approx(spark: SparkSession, base: str, rsd: float = 0.01) -
 
 def _archive_polarity(spark: SparkSession, base: str) -> DataFrame:
     a = spread(_archive(spark, base).select("tweet_id", "text", "airline", "airline_sentiment"))
-    return with_polarity(a, _scorer(spark, base))
+    return with_polarity(a, _lexicon(spark, base))
 
 
 def polarity_by_airline(spark: SparkSession, base: str) -> DataFrame:

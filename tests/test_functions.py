@@ -277,3 +277,14 @@ def test_invoice_watermark_drops_lines_older_than_the_bound(spark, tmp_path):
         read_batches(spark, log, J.INVOICE_SCHEMA), ["Invoice"], ["total_amount"]).collect()}
     assert totals == {"1": 1.0, "2": 9.0}
     assert [r.Invoice for r in spark.read.parquet(undated).collect()] == ["3"]
+
+
+def test_a_lexicon_over_the_shipping_bound_is_scored_by_joins(spark):
+    from pulsewire.functions.sentiment import add_polarity
+
+    lex = spark.createDataFrame(LEXICON, LEX_SCHEMA)
+    df = spark.createDataFrame([(t,) for t, _ in SCORE_CASES], "text string")
+    shipped = add_polarity(df, lex, X.clean_tokens(F.col("text")))
+    joined = add_polarity(df, lex, X.clean_tokens(F.col("text")), max_rows=3)
+    assert "ArrowEvalPython" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, shipped.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
