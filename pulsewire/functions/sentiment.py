@@ -230,6 +230,11 @@ def sentence_scorer(lex: Lexicon):
     return score_sentences.asNondeterministic()
 
 
+def lexicon_fits(lexicon: DataFrame, max_rows: int = MAX_SHIPPED_LEXICON_ROWS) -> bool:
+    """Whether the lexicon has at most ``max_rows`` usable rows, counted without collecting it."""
+    return lexicon_rows(lexicon).limit(max_rows + 1).count() <= max_rows
+
+
 def add_polarity(df: DataFrame, lexicon: DataFrame, tokens: Column, name: str = "polarity",
                  max_rows: int = MAX_SHIPPED_LEXICON_ROWS) -> DataFrame:
     """Add ``name``: the polarity of the token arrays ``tokens``, for a lexicon of any size.
@@ -238,7 +243,7 @@ def add_polarity(df: DataFrame, lexicon: DataFrame, tokens: Column, name: str =
     scored by the Arrow UDF (no shuffle). A larger one is never brought to the
     driver: rows get a key and are scored by joins (:func:`score_tokens_by_join`).
     """
-    if lexicon_rows(lexicon).limit(max_rows + 1).count() <= max_rows:
+    if lexicon_fits(lexicon, max_rows):
         return df.withColumn(name, token_scorer(load_lexicon(lexicon, max_rows))(tokens))
     keyed = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_toks", tokens)
     scored = score_tokens_by_join(keyed, "_rid", "_toks", lexicon)
