@@ -13,8 +13,9 @@ Layout:
 * ``operators``  reusable DataFrame operators: keep-latest, top-k, sessions,
   item pairs and itemsets, sketches, clustering.
 * ``sources`` / ``sinks``  topic, file and JDBC readers and writers.
-* ``plans``  the batch jobs, each a function of ``(spark, tables_dir)``.
+* ``plans``  the jobs, each a function of ``(spark, tables_dir)``, and DuckDB SQL
+  (``*_sql.py``) stating what the checkable ones return.
 * ``streaming``  the streaming jobs and their exactly-once sinks.
 """
 
-__all__ = ["session", "catalog"]
+__all__ = ["catalog", "cli", "session", "udfs"]
