@@ -111,8 +111,9 @@ def invoice_changelog_table(spark: SparkSession, base: str, **kw) -> tuple[str,
     use_utc(spark)
     run = run_folder(spark, "invoices")
     changelog = f"{run}/invoice_changelog"
-    J.start_invoice_job(spark, order_source(base), changelog, f"{run}/checkpoint",
-                        available_now=True, **kw).awaitTermination()
+    with J.state_partitions(spark, _parallelism()):
+        J.start_invoice_job(spark, order_source(base), changelog, f"{run}/checkpoint",
+                            available_now=True, **kw).awaitTermination()
     return run, changelog
 
 
@@ -143,10 +144,11 @@ def invoice_totals_watermark(spark: SparkSession, base: str, lateness: str = "2
     use_utc(spark)
     run = run_folder(spark, "invoices_bounded")
     changelog = f"{run}/invoice_changelog"
-    J.start_invoice_job(spark, order_source(base), changelog, f"{run}/checkpoint", watermark=lateness,
-                        late_table=f"{run}/undated", available_now=True).awaitTermination()
-    for q in spark.streams.active:
-        q.awaitTermination()
+    with J.state_partitions(spark, _parallelism()):
+        J.start_invoice_job(spark, order_source(base), changelog, f"{run}/checkpoint", watermark=lateness,
+                            late_table=f"{run}/undated", available_now=True).awaitTermination()
+        for q in spark.streams.active:
+            q.awaitTermination()
     return current_totals(spark, changelog)
 
 
@@ -155,8 +157,9 @@ def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "word_count")
     lines = spark.readStream.schema(read_table(spark, base, "corpus_lines").schema) \
         .option("pathGlobFilter", "corpus_lines.parquet").parquet(base)
-    J.start_keyed_aggregate(word_counts_of(lines), f"{run}/changelog", f"{run}/checkpoint",
-                            available_now=True).awaitTermination()
+    with J.state_partitions(spark, _parallelism()):
+        J.start_keyed_aggregate(word_counts_of(lines), f"{run}/changelog", f"{run}/checkpoint",
+                                available_now=True).awaitTermination()
     changelog = read_batches(spark, f"{run}/changelog", _schema("word string, count bigint"))
     return latest_per_key(changelog, ["word"], ["count"])
 
@@ -172,8 +175,9 @@ def hashtag_windows(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     run = run_folder(spark, "hashtags")
     posts = M.parse_posts(post_source(base).read_stream(spark), keep=())
-    J.start_keyed_aggregate(J.hashtag_window_counts(posts), f"{run}/changelog", f"{run}/checkpoint",
-                            available_now=True).awaitTermination()
+    with J.state_partitions(spark, _parallelism()):
+        J.start_keyed_aggregate(J.hashtag_window_counts(posts), f"{run}/changelog", f"{run}/checkpoint",
+                                available_now=True).awaitTermination()
     schema = _schema("window_start timestamp, window_end timestamp, hashtag string, count bigint")
     return latest_per_key(read_batches(spark, f"{run}/changelog", schema),
                           ["window_start", "window_end", "hashtag"], ["count"])
@@ -184,8 +188,9 @@ def polarity_by_airline_stream(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     run = run_folder(spark, "airline")
     scored = J.scored_posts(post_source(base).read_stream(spark), _lexicon(spark, base))
-    J.start_keyed_aggregate(J.airline_polarity(scored), f"{run}/changelog", f"{run}/checkpoint",
-                            available_now=True).awaitTermination()
+    with J.state_partitions(spark, _parallelism()):
+        J.start_keyed_aggregate(J.airline_polarity(scored), f"{run}/changelog", f"{run}/checkpoint",
+                                available_now=True).awaitTermination()
     schema = _schema("airline string, posts bigint, scored bigint, mean_polarity double")
     return latest_per_key(read_batches(spark, f"{run}/changelog", schema), ["airline"],
                           ["posts", "scored", "mean_polarity"])
@@ -196,8 +201,9 @@ def hourly_polarity_stream(spark: SparkSession, base: str, lateness: str = "1 ho
     use_utc(spark)
     run = run_folder(spark, "hourly")
     scored = J.scored_posts(post_source(base).read_stream(spark), _lexicon(spark, base))
-    J.start_append_aggregate(J.hourly_polarity_windows(scored, lateness), f"{run}/windows",
-                             f"{run}/checkpoint", available_now=True).awaitTermination()
+    with J.state_partitions(spark, _parallelism()):
+        J.start_append_aggregate(J.hourly_polarity_windows(scored, lateness), f"{run}/windows",
+                                 f"{run}/checkpoint", available_now=True).awaitTermination()
     schema = _schema("hour timestamp, hour_end timestamp, posts bigint, scored bigint, "
                      "mean_polarity double, negative bigint")
     return read_batches(spark, f"{run}/windows", schema).drop(BATCH_COLUMN)
@@ -207,8 +213,9 @@ def post_message_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct payload of the posts stream once, with its copy count and first timestamp."""
     use_utc(spark)
     run = run_folder(spark, "dedup")
-    J.start_keyed_aggregate(J.payload_copies(post_source(base).read_stream(spark)), f"{run}/changelog",
-                            f"{run}/checkpoint", available_now=True).awaitTermination()
+    with J.state_partitions(spark, _parallelism()):
+        J.start_keyed_aggregate(J.payload_copies(post_source(base).read_stream(spark)), f"{run}/changelog",
+                                f"{run}/checkpoint", available_now=True).awaitTermination()
     schema = _schema("value binary, copies bigint, first_timestamp timestamp")
     return latest_per_key(read_batches(spark, f"{run}/changelog", schema), ["value"],
                           ["copies", "first_timestamp"])

@@ -11,6 +11,7 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,24 @@ def _start(writer, checkpoint: str, every: str, available_now: bool) -> Streamin
     return writer.start()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stateful jobs inside this block with ``n`` state partitions.
+
+    A query reads ``spark.sql.shuffle.partitions`` when it first starts on a
+    new checkpoint and keeps that count for the checkpoint's life (a restart
+    uses the stored count). The session setting is restored on leaving.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if n:
+        spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def prime_from_latest(stream: DataFrame, checkpoint: str) -> None:
     """Record everything already in a folder topic as seen, so the job starts at the latest offsets.
 

@@ -219,3 +219,9 @@ def test_document_polarity_join_path_equals_shipped_path(spark, monkeypatch):
     joined = posts.document_polarity(spark, base)
     assert "ArrowEvalPython" in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, shipped), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
+
+
+def test_stream_runs_leave_the_shuffle_setting_alone(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    streams.post_message_dedup(spark, data_dir("sf0.001")).count()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
