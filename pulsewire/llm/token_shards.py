@@ -141,7 +141,8 @@ class WordEncoder:
         if any(s in text for s in self.specials):
             return self._ids([text])[0]
         words = text.replace("\n", " ").split(" ")
-        if missing := list(set(words) - self.words.keys()):
+        known = self.words
+        if missing := [w for w in set(words) if w not in known]:
             if len(self.words) > CACHED_WORDS:
                 self.words.clear()
                 missing = list(set(words))
