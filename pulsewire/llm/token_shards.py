@@ -11,7 +11,6 @@ and retried like any other table.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +24,7 @@ from pulsewire.llm.arrow_batches import runs_of_texts
 #: Ids in one shard; the document that crosses it stays whole.
 SHARD_TOKENS = 1 << 20
 #: Distinct words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 BLOCK = 512  # bits between two running counts of a plane
 
 SHARDS = "first_doc long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, zeros array<long>, planes array<binary>"
@@ -46,21 +45,21 @@ class WaveletMatrix:
             ones = (ids >> digit & 1).astype(bool)
             low = ids[~ones]
             zeros.append(len(low))
-            planes.append(zlib.compress(np.packbits(ones).tobytes(), 1))
+            planes.append(np.packbits(ones).tobytes())
             ids = np.concatenate((low, ids[ones]))
         return cls(len(ids), zeros, planes)
 
     def bits(self, plane: int) -> np.ndarray:
-        return np.unpackbits(np.frombuffer(zlib.decompress(self.planes[plane]), np.uint8), count=self.n).astype(bool)
+        return np.unpackbits(np.frombuffer(self.planes[plane], np.uint8), count=self.n).astype(bool)
 
     def to_ids(self) -> np.ndarray:
         """All ids in their order."""
-        ids = np.zeros(self.n, np.uint32)
+        ids = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for plane in reversed(range(len(self.planes))):
             ones = self.bits(plane)
             above = np.empty_like(ids)
             above[~ones] = ids[: self.zeros[plane]]
-            above[ones] = ids[self.zeros[plane] :] | np.uint32(1 << (len(self.planes) - 1 - plane))
+            above[ones] = ids[self.zeros[plane] :] | ids.dtype.type(1 << (len(self.planes) - 1 - plane))
             ids = above
         return ids
 
@@ -261,7 +260,7 @@ def find_token(shards: DataFrame, token: int) -> DataFrame:
 
 def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 1) -> DataFrame:
     """Write the shards of ``docs`` to the new folder ``path`` and return them as read back."""
-    build_shards(docs, tokenizer_file, end_id).write.parquet(path)
+    build_shards(docs, tokenizer_file, end_id).write.option("compression", "zstd").parquet(path)
     return open_shards(docs.sparkSession, path)
 
 
