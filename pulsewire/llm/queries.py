@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire.catalog import read_table
-from pulsewire.llm import byte_bpe, html_text, language_id, token_shards, topk_search
+from pulsewire.llm import byte_bpe, html_text, language_id, near_dedup, token_shards, topk_search
 from pulsewire.llm.arrow_batches import bound_batches
 from pulsewire.session import run_folder
 
@@ -74,3 +74,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", topk_search.whole_components(F.col("embedding")).alias("vector")
     )
     return topk_search.nearest_vectors(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document, and whether it is the one to keep."""
+    bound_batches(spark)
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
