@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire.catalog import read_table
-from pulsewire.llm import byte_bpe, html_text, language_id, near_dedup, token_shards, topk_search
+from pulsewire.llm import (
+    byte_bpe, decontamination, html_text, language_id, line_dedup, near_dedup, token_shards, topk_search,
+)
 from pulsewire.llm.arrow_batches import bound_batches
 from pulsewire.session import run_folder
 
@@ -80,3 +82,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near-duplicates of every document, and whether it is the one to keep."""
     bound_batches(spark)
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line that repeats in the documents, exactly or nearly, with its group and whether it is kept."""
+    return line_dedup.repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark questions found in documents, also with other values in them."""
+    return decontamination.find_benchmark(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
