@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.session import checkpoint_root
+from pulsewire.session import checkpoint_root, run_folder
+
+#: Rows of two or three numbers up to which every executor gets a copy: at most about 100 MB.
+SHIPPED_KEYS = 2_000_000
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -16,6 +19,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared run folder and read it back: compressed, and later reads are pruned."""
+    path = f"{run_folder(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def ship_if_small(keys: DataFrame, rows: int = SHIPPED_KEYS) -> DataFrame:
+    """Mark ``keys`` for a broadcast if it has at most ``rows`` rows; otherwise Spark chooses the join."""
+    keys = cut_lineage(keys)
+    return F.broadcast(keys) if keys.count() <= rows else keys
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, component``: the smallest id that each id in ``links`` (``a, b``) reaches.
 

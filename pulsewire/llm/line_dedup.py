@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.llm.components import connected_components, cut_lineage
+from pulsewire.llm.components import connected_components, ship_if_small, stored
 
 #: Smallest shingle hashes of a line that serve as bucket keys.
 KEYS = 4
@@ -23,14 +23,15 @@ SIMILAR = 75
 
 def plain(line: Column) -> Column:
     """The line as it is compared: in lower case, without white space around it."""
-    return F.lower(F.trim(F.regexp_replace(line, r"\A\s+|\s+\z", "")))
+    return F.lower(F.btrim(line, F.lit(" \t\r\f\v\u00a0")))
 
 
 def shingles(line: Column) -> Column:
-    """``array<long>``: distinct hashes of the line's character shingles; a short line is one shingle."""
+    """``array<long>``: hashes of the line's character shingles; a short line is one shingle."""
     pieces = F.regexp_extract_all(line, F.lit(r"\S{1,8}"), F.lit(0))
     return F.transform(
-        F.array(pieces), lambda p: F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(p) - 2, F.lit(1))), lambda i: F.xxhash64(F.slice(p, i, 3))))
+        F.array(pieces),
+        lambda p: F.transform(F.sequence(F.lit(1), F.greatest(F.size(p) - 2, F.lit(1))), lambda i: F.xxhash64(F.slice(p, i, 3))),
     )[0]
 
 
@@ -53,31 +54,38 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     without an id loses no line and takes none from others.
     """
     lines = document_lines(docs.where(F.col("doc_id").isNotNull()))
-    signed = cut_lineage(lines.select(
-        "doc_id", "line_no", F.xxhash64("line").alias("line_hash"),
-        F.slice(F.array_sort(shingles(F.col("line"))), 1, KEYS).alias("keys"),
-    ))
-    place = F.struct("doc_id", "line_no")
-    same = signed.groupBy("line_hash").agg(F.min(place).alias("first"), F.count("*").alias("rows"), F.first("keys").alias("keys"))
-    same = cut_lineage(same)
-
-    members = same.select(F.col("line_hash").alias("id"), F.explode("keys").alias("key"))
+    # Equal shingles follow each other in order, so a few more make up for those that repeat.
+    least = F.array_distinct(F.slice(F.sort_array(shingles(F.col("line"))), 1, 2 * KEYS))
+    keys = [f"key_{i}" for i in range(KEYS)]
+    signed = stored(
+        lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_hash"), least.alias("least"))
+        .select("doc_id", "line_no", "line_hash", *[F.get("least", F.lit(i)).alias(k) for i, k in enumerate(keys)]),
+        "line-signatures")
+    # Lines of one hash have the same keys, so their minimum is any of them.
+    same = signed.groupBy("line_hash").agg(F.count("*").alias("rows"), *[F.min(k).alias(k) for k in keys])
+
+    members = same.select(F.col("line_hash").alias("id"), F.explode(F.array(*keys)).alias("key")).where("key is not null")
     centres = members.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre != last")
-    pairs = cut_lineage(members.join(centres.select("key", "centre"), "key").where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct())
+    pairs = stored(
+        members.join(centres.select("key", "centre"), "key").where("id != centre")
+        .select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(),
+        "line-pairs")
 
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(
+    wanted = ship_if_small(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    sets = stored(
         lines.withColumn("id", F.xxhash64("line")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
-        .select("id", shingles(F.col("line")).alias("hashes"))
-    )
+        .select("id", F.array_distinct(shingles(F.col("line"))).alias("hashes")),
+        "line-sets")
     left, right = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
     links = pairs.join(left, "a").join(right, "b").where(similar(F.col("set_a"), F.col("set_b"))).select("a", "b")
     group = connected_components(links).select(F.col("id").alias("line_hash"), F.col("component").alias("group_id"))
 
-    grouped = same.join(group, "line_hash", "left").where("rows > 1 or group_id is not null").withColumn("group_id", F.coalesce("group_id", "line_hash"))
-    heads = grouped.groupBy("group_id").agg(F.min("first").alias("head"))
-    lines_of = grouped.select("line_hash", "group_id").join(heads, "group_id")
-    return signed.join(lines_of, "line_hash").select("doc_id", "line_no", "group_id", (place == F.col("head")).alias("kept"))
+    groups = same.where("rows > 1").select("line_hash").union(group.select("line_hash")).distinct()
+    groups = groups.join(group, "line_hash", "left").withColumn("group_id", F.coalesce("group_id", "line_hash"))
+    repeated = stored(signed.select("doc_id", "line_no", "line_hash").join(groups, "line_hash").drop("line_hash"), "repeated-lines")
+    place = F.struct("doc_id", "line_no")
+    heads = repeated.groupBy("group_id").agg(F.min(place).alias("head"))
+    return repeated.join(heads, "group_id").select("doc_id", "line_no", "group_id", (place == F.col("head")).alias("kept"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
