@@ -24,33 +24,37 @@ PLACEHOLDER = "<(?:name|number|unit)>"
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|l|s|ms|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|dollars?|euros?|cents?|percent|%|°c|°f|kmh|mph|w|kw|v|hz|khz|mhz|ghz|kb|mb|gb|tb"
 
 
-def words(text: Column) -> Column:
-    """Words of ``text`` as they stand."""
-    return F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
+MARKS = ".,;:!?\"'()"
+BLANKS = "\t\n\u000b\f\r"
 
 
-def template_words(text: Column) -> Column:
-    """The same words in lower case without punctuation, with placeholders for numbers, units and names.
+def stripped(text: Column) -> Column:
+    """``text`` with blanks for other white space and without punctuation."""
+    return F.trim(F.translate(text, BLANKS + MARKS, " " * len(BLANKS)))
 
-    The number of words does not change, so positions hold for both.
+
+def template(text: Column) -> Column:
+    """``text`` in lower case with placeholders for numbers, units after them and names within a sentence.
+
+    It has as many words as the stripped text, so positions hold for both.
     """
-    out = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll},;] )\p{Lu}[\p{L}'’-]*", "<name>")
-    out = F.regexp_replace(F.lower(out), r"(?<![^\s])[^\p{L}\s]?\d[^\p{L}\s]*(?![^\s])", "<number>")
-    out = F.regexp_replace(out, rf"(?<=<number> )(?:{UNITS})(?![^\s.,;:!?])", "<unit>")
-    return F.transform(words(out), lambda w: F.translate(w, ".,;:!?\"'()", ""))
+    out = stripped(F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll},;] )\p{Lu}[\p{L}'’-]*", "<name>"))
+    out = F.lower(F.regexp_replace(out, r"(?<![^ ])[^\p{L} ]?\d[^\p{L} ]*(?![^ ])", "<number>"))
+    return F.when(out.contains("<number>"), F.regexp_replace(out, rf"(?<=<number> )(?:{UNITS})(?![^ ])", "<unit>")).otherwise(out)
 
 
 def windows(rows: DataFrame, key: str) -> DataFrame:
     """``key, place, window, slots``: every window of ``text``; ``slots`` has the words behind its placeholders."""
+    templates = rows.select(key, "text", template(F.col("text")).alias("template"))
+    typed = F.col("template").rlike(PLACEHOLDER)
     text = F.struct(
-        template_words(F.col("text")).alias("t"), words(F.col("text")).alias("w"),
-        F.array_join(template_words(F.col("text")), " ").rlike(PLACEHOLDER).alias("typed"))
-    arrays = rows.select(F.col(key), F.array(text).alias("texts"))
+        F.split("template", " +").alias("t"), F.when(typed, F.split(stripped(F.col("text")), " +")).alias("w"), typed.alias("typed"))
+    arrays = templates.select(F.col(key), F.array(text).alias("texts"))
 
     def window(x: Column, i: Column) -> Column:
-        template = F.slice(x["t"], i, WINDOW)
-        typed = x["typed"] & F.array_join(template, " ").rlike(PLACEHOLDER)
-        return F.struct(i.alias("place"), F.xxhash64(template).alias("window"), F.when(typed, F.slice(x["w"], i, WINDOW)).alias("slots"), F.when(typed, template).alias("kinds"))
+        part = F.slice(x["t"], i, WINDOW)
+        typed = x["typed"] & F.array_join(part, " ").rlike(PLACEHOLDER)
+        return F.struct(i.alias("place"), F.xxhash64(part).alias("window"), F.when(typed, F.slice(x["w"], i, WINDOW)).alias("slots"), F.when(typed, part).alias("kinds"))
 
     def of(x: Column) -> Column:
         n = F.size(x["t"]) - WINDOW + 1
@@ -59,7 +63,7 @@ def windows(rows: DataFrame, key: str) -> DataFrame:
     exploded = arrays.select(key, F.explode(F.transform("texts", of)[0]).alias("x")).select(key, "x.*")
     slots = F.transform(
         F.filter(F.arrays_zip("slots", "kinds"), lambda z: z["kinds"].rlike(PLACEHOLDER)),
-        lambda z: F.translate(F.lower(z["slots"]), ".,;:!?\"'()", ""))
+        lambda z: F.lower(z["slots"]))
     found = exploded.select(key, "place", "window", slots.alias("slots"))
     return found.where(F.col("slots").isNull() | (F.size("slots") <= WINDOW - LITERALS))
 
