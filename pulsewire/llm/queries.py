@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pulsewire.catalog import read_table
 from pulsewire.llm import (
-    byte_bpe, decontamination, html_text, language_id, line_dedup, near_dedup, token_shards, topk_search,
+    byte_bpe, decontamination, html_text, language_id, line_dedup, near_dedup, substring_dedup,
+    token_shards, topk_search,
 )
 from pulsewire.llm.arrow_batches import bound_batches
 from pulsewire.session import run_folder
@@ -92,3 +93,10 @@ def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark questions found in documents, also with other values in them."""
     return decontamination.find_benchmark(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document after removing the strings that earlier ones have."""
+    bound_batches(spark)
+    found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
