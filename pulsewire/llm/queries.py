@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pulsewire.catalog import read_table
 from pulsewire.llm import (
-    byte_bpe, decontamination, html_text, language_id, line_dedup, near_dedup, substring_dedup,
-    token_shards, topk_search,
+    byte_bpe, decontamination, html_text, language_id, line_dedup, lm_scoring, near_dedup,
+    substring_dedup, token_shards, topk_search,
 )
 from pulsewire.llm.arrow_batches import bound_batches
 from pulsewire.session import run_folder
@@ -100,3 +100,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     bound_batches(spark)
     found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document by a model that learned from six sevenths of them."""
+    bound_batches(spark)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = lm_scoring.score_texts(docs, docs.where(~held_out(F.col("doc_id"), 7)))
+    return found.select("doc_id", held_out(F.col("doc_id"), 7).alias("held_out"), *found.columns[1:])

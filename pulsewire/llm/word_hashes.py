@@ -51,18 +51,20 @@ def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return turns[::2], turns[1::2]
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """The hash of each word of ``text``, in order."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    if not len(data):
-        return np.zeros(0, _U)
-    starts, ends = word_edges(data)
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each word of the non-empty UTF-8 bytes ``data``."""
     powers, inverses = _powers(1 << (len(data) - 1).bit_length())
     sums = np.zeros(len(data) + 1, _U)
     np.cumsum(_byte_values()[data] * powers[: len(data)], dtype=_U, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def word_hashes(text: str) -> np.ndarray:
+    """The hash of each word of ``text``, in order."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return hash_words(data, *word_edges(data)) if len(data) else np.zeros(0, _U)
+
+
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """The hash of each run of ``size`` words; one for all words if there are fewer; none without words."""
     n = len(words)
