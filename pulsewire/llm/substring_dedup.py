@@ -133,7 +133,10 @@ def _by_part(part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def repeated_spans(docs: DataFrame, parts: int) -> DataFrame:
-    """``row_key, starts``: window starts to remove from each text of ``docs`` (``row_key, doc_id, text``)."""
+    """``doc_id, spans``: per row key, the first byte and the byte after each run to remove from ``docs``.
+
+    ``docs`` has ``row_key, doc_id, text``, none of them null.
+    """
 
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,16 +195,27 @@ def repeated_spans(docs: DataFrame, parts: int) -> DataFrame:
         last = np.append(new[1:], len(of)) - 1 if len(of) else by_key
         runs = np.stack((at[new], at[last] + WINDOW), axis=1)
         names, begin = np.unique(of[new], return_index=True)
-        spans = np.split(runs, begin[1:]) if len(names) else []
-        return pa.table({"row_key": pa.array(names, pa.int64()), "spans": pa.array([s.tobytes() for s in spans], pa.binary())})
+        owners = ids[np.argsort(keys, kind="stable")][np.searchsorted(np.sort(keys), names)] if len(names) else names
+        spans = np.split(runs.ravel(), 2 * begin[1:]) if len(names) else []
+        return pa.table({"doc_id": pa.array(owners, pa.int64()), "row_key": pa.array(names, pa.int64()),
+                         "spans": pa.array(spans, pa.list_(pa.int64()))})
+
+    # Later copies of a whole text lose all of it, and the first copy answers for them.
+    rows = docs.select("doc_id", "row_key", F.octet_length("text").alias("n"), F.sha2("text", 256).alias("text_hash"))
+    first = rows.groupBy("text_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    copies = rows.join(first, "text_hash").where(f"doc_id > first and n >= {WINDOW}")
+    other_rows = rows.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    whole = copies.groupBy("doc_id").agg(F.count("*").alias("copies")).join(other_rows, "doc_id").where("rows = copies").select("doc_id")
 
     sent = docs.select("doc_id", "text").mapInArrow(send_hashes, "part int, doc_ids binary, counts binary, hashes binary")
     shared = sent.groupBy("part").applyInArrow(lambda t: shared_hashes(t), "doc_id long, shared binary")
-    asked = docs.join(shared.groupBy("doc_id").agg(F.collect_list("shared").alias("shared")), "doc_id")
+    asked = docs.join(shared.groupBy("doc_id").agg(F.collect_list("shared").alias("shared")).join(whole, "doc_id", "left_anti"), "doc_id")
     contexts = asked.select("row_key", "doc_id", "text", "shared").mapInArrow(
         send_contexts, "part int, keys binary, doc_ids binary, starts binary, counts binary, hashes binary, texts binary")
-    spans = contexts.groupBy("part").applyInArrow(lambda t: find_repeats(t), "row_key long, spans binary")
-    return spans.groupBy("row_key").agg(F.collect_list("spans").alias("spans"))
+    spans = contexts.groupBy("part").applyInArrow(lambda t: find_repeats(t), "doc_id long, row_key long, spans array<long>")
+    all_of_it = F.array(F.lit(0).cast("long"), F.col("n").cast("long"))
+    spans = spans.union(copies.select("doc_id", "row_key", all_of_it)).select("doc_id", F.struct("row_key", "spans").alias("span"))
+    return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
@@ -216,14 +230,15 @@ def remove_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
     parts = parts or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(keyed.where("doc_id is not null"), parts)
+    known = keyed.where("doc_id is not null")
+    spans = repeated_spans(known, parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, lists in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                data = text.as_py().encode()
-                runs = np.frombuffer(b"".join(lists or []), np.int64).reshape(-1, 2)
+            for doc_id, key, text, found in zip(*(batch.column(c).to_pylist() for c in range(4))):
+                data = text.encode()
+                runs = np.array([x for s in found or [] if s["row_key"] == key for x in s["spans"]], np.int64).reshape(-1, 2)
                 if not len(runs):
                     rows.append((doc_id, len(data), 0, 0, data))
                     continue
@@ -237,5 +252,7 @@ def remove_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
             kinds = (pa.int64(),) * 4 + (pa.binary(),)
             yield pa.record_batch({n: pa.array([r[i] for r in rows], k) for i, (n, k) in enumerate(zip(names, kinds))})
 
-    joined = keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans")
+    # Both joins deal the texts out by id, so Spark shuffles them once.
+    joined = known.join(spans, "doc_id", "left").select("doc_id", "row_key", "text", "spans")
+    joined = joined.union(keyed.where("doc_id is null").select("doc_id", "row_key", "text", F.lit(None)))
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
