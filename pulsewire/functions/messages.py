@@ -74,6 +74,8 @@ LIVE_MESSAGE_SCHEMA = T.StructType([
 # Post time as archived: ``2015-02-21 15:42:29 -0800``.
 POST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}$"
 POST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
+# Seconds since 1970 up to which a time fits a timestamp of microseconds; later ones are NULL.
+LARGEST_EPOCH = 9_223_372_036_854
 # Invoice date as sent: ``2025-12-01 01:19:00``, a UTC wall time.
 INVOICE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
@@ -86,7 +88,7 @@ def decode(value: Column | str = "value") -> Column:
 
 def is_json_object(payload: Column) -> Column:
     """True when the payload text is a JSON object (possibly empty); bare NaN members are allowed."""
-    return F.from_json(payload, "map<string,string>").isNotNull()
+    return _single(payload, "map<string,string>").isNotNull()
 
 
 def _bare_number_word(c: Column) -> Column:
@@ -94,9 +96,15 @@ def _bare_number_word(c: Column) -> Column:
     return F.regexp_replace(c, r'^"([+-]?Infinity|NaN)"$', "$1")
 
 
+def _single(payload: Column, element: str) -> Column:
+    # Read as the only element of an array: text after the object then makes the payload invalid.
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<{element}>")
+    return F.transform(F.array(elements), lambda a: F.when(F.size(a) == 1, a[0]))[0]
+
+
 def parse_json(payload: Column, schema: T.StructType) -> Column:
-    """Parse with an explicit schema; non-objects give a struct of NULLs or NULL."""
-    return F.from_json(payload, schema)
+    """Parse with an explicit schema; NULL if the payload is not one JSON object and nothing else."""
+    return _single(payload, schema.simpleString())
 
 
 def parsed_fields(df: DataFrame, keep: tuple[str, ...], payload: Column, schema: T.StructType) -> DataFrame:
@@ -118,7 +126,8 @@ def utc_time(text: Column, pattern: str, fmt: str) -> Column:
 def post_time(tweet_created: Column, epoch_seconds: Column) -> Column:
     """The post's UTC instant: the archived time with its offset, else the live epoch time."""
     archived = utc_time(tweet_created, POST_TIME_PATTERN, POST_TIME_FORMAT)
-    return F.coalesce(archived, F.timestamp_seconds(epoch_seconds))
+    live = F.when(epoch_seconds.between(-LARGEST_EPOCH, LARGEST_EPOCH), F.timestamp_seconds(epoch_seconds))
+    return F.coalesce(archived, live)
 
 
 def invoice_time(text: Column, extra_formats: tuple[str, ...] = ()) -> Column:

@@ -35,10 +35,6 @@ from pulsewire.udfs import ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
-# Most lexicon rows shipped to every task inside the scorer; a larger lexicon is
-# scored with the join-based scorer (:func:`score_tokens_by_join`).
-MAX_SHIPPED_LEXICON_ROWS = 2_000_000
-
 NO_INTENSITY = 100
 CLAMP = 10_000
 NEGATED = -5
@@ -69,11 +65,12 @@ def lexicon_rows(lexicon: DataFrame) -> DataFrame:
     ).where(F.col("word").isNotNull() & (F.col("word") != ""))
 
 
-def load_lexicon(lexicon: DataFrame, max_rows: int = MAX_SHIPPED_LEXICON_ROWS) -> Lexicon:
-    """Bring a bounded lexicon to the driver for shipping to tasks; refuse an unbounded one."""
-    rows = lexicon_rows(lexicon).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lexicon has more than {max_rows} rows; use score_tokens_by_join")
+def load_lexicon(lexicon: DataFrame) -> Lexicon:
+    """Bring the lexicon to the driver for shipping to tasks.
+
+    A lexicon is a word list of fixed size, about a thousand rows, that does not grow with the posts.
+    """
+    rows = lexicon_rows(lexicon).collect()
     merged: dict[str, list] = {}
     for r in rows:
         m = merged.setdefault(r["word"], [None, None, False])
@@ -168,51 +165,6 @@ def polarity_scorer(spark: SparkSession, lexicon: DataFrame):
     return token_scorer(load_lexicon(lexicon))
 
 
-def score_tokens_by_join(rows: DataFrame, row_key: str, tokens_col: str, lexicon: DataFrame) -> DataFrame:
-    """Score token arrays with a lexicon of any size, by joins instead of shipping it.
-
-    ``rows`` must have a unique ``row_key``. Tokens are exploded with their two
-    predecessors, joined to the lexicon, summed per row and joined back, so
-    this path shuffles the scored tokens; use it when the lexicon is too large
-    to ship to tasks. Returns ``rows`` plus ``polarity``.
-    """
-    lex = lexicon_rows(lexicon).groupBy("word").agg(
-        F.max("score").alias("score"), F.max("intensity").alias("intensity"),
-        F.max(F.col("negator").cast("int")).cast("boolean").alias("negator"))
-    toks = rows.select(
-        row_key,
-        F.posexplode(F.transform(
-            tokens_col,
-            lambda t, i: F.struct(t.alias("t"), F.get(F.col(tokens_col), i - 1).alias("p1"),
-                                  F.get(F.col(tokens_col), i - 2).alias("p2")))).alias("pos", "tok"),
-    )
-    w = lex.select(F.col("word").alias("t"), "score").where(F.col("score").isNotNull())
-    i1 = lex.select(F.col("word").alias("p1"), F.col("intensity").alias("i1"), F.col("negator").alias("n1"))
-    n2 = lex.select(F.col("word").alias("p2"), F.col("negator").alias("n2"))
-    scored = (
-        toks.select(row_key, "tok.*").join(w, "t")
-        .join(i1, "p1", "left").join(n2, "p2", "left")
-        .select(
-            row_key,
-            (F.least(F.greatest(F.col("score") * F.coalesce("i1", F.lit(NO_INTENSITY)), F.lit(-CLAMP)), F.lit(CLAMP))
-             * F.when(F.coalesce("n1", F.lit(False))
-                      | (F.col("i1").isNotNull() & F.coalesce("n2", F.lit(False))), NEGATED).otherwise(PLAIN)
-             ).cast("bigint").alias("v"))
-        .groupBy(row_key).agg(F.sum("v").alias("s"), F.count("*").alias("n"))
-    )
-    from pulsewire.functions.numbers import round_half_away_ratio
-
-    k = round_half_away_ratio(F.col("s"), F.col("n") * 1000)
-    return (
-        rows.join(scored, row_key, "left")
-        .withColumn(
-            "polarity",
-            F.when(F.size(tokens_col) > 0,
-                   F.when(F.col("n") > 0, k / 100.0).otherwise(F.lit(0.0))))
-        .drop("s", "n")
-    )
-
-
 def sentence_scorer(lex: Lexicon):
     """An Arrow UDF ``array<array<string>> -> array<double>``: one polarity per token array."""
     words, score, has_score, intensity, is_int, is_neg = _lexicon_arrays(lex)
@@ -230,22 +182,6 @@ def sentence_scorer(lex: Lexicon):
     return score_sentences.asNondeterministic()
 
 
-def lexicon_fits(lexicon: DataFrame, max_rows: int = MAX_SHIPPED_LEXICON_ROWS) -> bool:
-    """Whether the lexicon has at most ``max_rows`` usable rows, counted without collecting it."""
-    return lexicon_rows(lexicon).limit(max_rows + 1).count() <= max_rows
-
-
-def add_polarity(df: DataFrame, lexicon: DataFrame, tokens: Column, name: str = "polarity",
-                 max_rows: int = MAX_SHIPPED_LEXICON_ROWS) -> DataFrame:
-    """Add ``name``: the polarity of the token arrays ``tokens``, for a lexicon of any size.
-
-    A lexicon of at most ``max_rows`` usable rows is shipped to the tasks and
-    scored by the Arrow UDF (no shuffle). A larger one is never brought to the
-    driver: rows get a key and are scored by joins (:func:`score_tokens_by_join`).
-    """
-    if lexicon_fits(lexicon, max_rows):
-        return df.withColumn(name, token_scorer(load_lexicon(lexicon, max_rows))(tokens))
-    keyed = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_toks", tokens)
-    scored = score_tokens_by_join(keyed, "_rid", "_toks", lexicon)
-    return scored.withColumnRenamed("polarity", "_polarity").drop("_rid", "_toks") \
-        .withColumnRenamed("_polarity", name)
+def add_polarity(df: DataFrame, lexicon: DataFrame, tokens: Column, name: str = "polarity") -> DataFrame:
+    """Add ``name``: the polarity of the token arrays ``tokens``."""
+    return df.withColumn(name, token_scorer(load_lexicon(lexicon))(tokens))

@@ -14,7 +14,7 @@ from pulsewire.catalog import read_table
 from pulsewire.functions import messages as M
 from pulsewire.functions import text as X
 from pulsewire.functions.numbers import DECIMAL_PATTERN, parse_integer, round_half_away_ratio
-from pulsewire.functions.sentiment import add_polarity, lexicon_fits, load_lexicon, sentence_scorer
+from pulsewire.functions.sentiment import add_polarity, load_lexicon, sentence_scorer
 from pulsewire.operators.partitions import spread
 from pulsewire.operators.topk import keep_latest, top_k, top_k_per_group
 from pulsewire.session import use_utc
@@ -149,27 +149,18 @@ def sentence_polarity(spark: SparkSession, base: str) -> DataFrame:
 def document_polarity(spark: SparkSession, base: str) -> DataFrame:
     """Mean sentence polarity of each distinct post, rounded half away from zero to 0.01.
 
-    With a lexicon small enough to ship, each post's sentences are scored
-    inside its row (no regrouping); a larger lexicon is joined per sentence
-    and the scores are summed per post.
+    Each post's sentences are scored inside its row, without regrouping.
     """
     a = _archive(spark, base).select("tweet_id", "text").dropDuplicates(["tweet_id", "text"])
     lexicon = _lexicon(spark, base)
-    if lexicon_fits(lexicon):
-        s = _sentence_scores(a, lexicon)
-        hundredths = F.transform(F.filter("scores_", lambda x: x.isNotNull()),
-                                 lambda x: F.round(x * 100).cast("bigint"))
-        h = F.aggregate(hundredths, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-        m = F.size(hundredths).cast("bigint")
-        n = F.coalesce(F.size("sentences_").cast("bigint"), F.lit(0).cast("bigint"))
-        s = s.select("tweet_id", "text", n.alias("sentences"), h.alias("h"),
-                     F.coalesce(m, F.lit(0).cast("bigint")).alias("m"))
-    else:
-        scored = add_polarity(_exploded_sentences(a), lexicon, X.simple_tokens(F.col("sentence")))
-        s = scored.groupBy("tweet_id", "text").agg(
-            F.count("sentence").alias("sentences"),
-            F.coalesce(F.sum(F.round(F.col("polarity") * 100).cast("bigint")), F.lit(0).cast("bigint")).alias("h"),
-            F.count("polarity").alias("m"))
+    s = _sentence_scores(a, lexicon)
+    hundredths = F.transform(F.filter("scores_", lambda x: x.isNotNull()),
+                             lambda x: F.round(x * 100).cast("bigint"))
+    h = F.aggregate(hundredths, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    m = F.size(hundredths).cast("bigint")
+    n = F.coalesce(F.size("sentences_").cast("bigint"), F.lit(0).cast("bigint"))
+    s = s.select("tweet_id", "text", n.alias("sentences"), h.alias("h"),
+                 F.coalesce(m, F.lit(0).cast("bigint")).alias("m"))
     return s.select("tweet_id", "text", "sentences", F.col("m").alias("scored_sentences"),
                     (round_half_away_ratio(F.col("h"), F.col("m")) / 100.0).alias("polarity"))
 

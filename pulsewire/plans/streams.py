@@ -144,11 +144,13 @@ def invoice_totals_watermark(spark: SparkSession, base: str, lateness: str = "2
     use_utc(spark)
     run = run_folder(spark, "invoices_bounded")
     changelog = f"{run}/invoice_changelog"
+    others = {q.id for q in spark.streams.active}
     with J.state_partitions(spark, _parallelism()):
         J.start_invoice_job(spark, order_source(base), changelog, f"{run}/checkpoint", watermark=lateness,
                             late_table=f"{run}/undated", available_now=True).awaitTermination()
         for q in spark.streams.active:
-            q.awaitTermination()
+            if q.id not in others:
+                q.awaitTermination()
     return current_totals(spark, changelog)
 
 

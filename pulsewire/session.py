@@ -73,6 +73,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="pulsewire-")
         log.warning("no %s set; using local folder %s", _CHECKPOINT_KEY, root)

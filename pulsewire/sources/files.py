@@ -11,13 +11,10 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str] | None =
     """A header CSV with every field a string, as an exported archive is read.
 
     Quoted fields may span lines and hold doubled quotes; an empty field is
-    ``""``, never NULL.
+    ``""``, never NULL. ``columns`` are found by their header names, in any order.
     """
-    r = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
-    if columns:
-        r = r.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
-    df = r.csv(path)
-    return df.select([F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
+    df = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
+    return df.select([F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns or df.columns])
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

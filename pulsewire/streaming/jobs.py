@@ -154,11 +154,12 @@ def start_csv_sink(spark: SparkSession, source: Topic, lexicon: DataFrame, folde
 
 
 # CSV layout that round-trips text exactly: quoted fields may hold commas,
-# quotes, line feeds and carriage returns; NULL is an empty field and "" a
-# quoted empty field; blanks around text are kept; times carry their UTC offset.
+# quotes, line feeds and carriage returns; NULL is a word between control
+# characters, so "" stays an empty text; blanks around text are kept; times carry their UTC offset.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "nullValue": "\u0001null\u0001",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

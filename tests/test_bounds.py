@@ -212,15 +212,6 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert results[0] == results[1]
 
 
-def test_document_polarity_join_path_equals_shipped_path(spark, monkeypatch):
-    base = data_dir("odd")
-    shipped = posts.document_polarity(spark, base).collect()
-    monkeypatch.setattr(posts, "lexicon_fits", lambda lexicon, max_rows=None: False)
-    joined = posts.document_polarity(spark, base)
-    assert "ArrowEvalPython" in joined._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, shipped), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
-
-
 def test_stream_runs_leave_the_shuffle_setting_alone(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     streams.post_message_dedup(spark, data_dir("sf0.001")).count()

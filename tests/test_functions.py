@@ -14,7 +14,7 @@ from pulsewire.functions import messages as M
 from pulsewire.functions import text as X
 from pulsewire.functions.numbers import round_half_away_ratio, round_half_even_ratio
 from pulsewire.functions.orders import cleanse_orders
-from pulsewire.functions.sentiment import load_lexicon, score_tokens_by_join, token_scorer
+from pulsewire.functions.sentiment import load_lexicon, token_scorer
 from pulsewire.plans.corpus import word_counts_of
 
 LEXICON = [("good", "word", 70, None), ("great", "word", 80, None), ("happy", "word", 80, None),
@@ -73,18 +73,6 @@ def test_polarity_examples(spark):
     assert [(r.text, r.got, r.want) for r in got if r.got != r.want] == []
 
 
-def test_join_scorer_agrees_with_shipped_scorer(spark):
-    lex = spark.createDataFrame(LEXICON, LEX_SCHEMA)
-    rng = random.Random(3)
-    words = ["good", "bad", "very", "not", "no", "great", "terrible", "crew", "x", "never"]
-    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 8))) for _ in range(400)] + [None]
-    df = spark.createDataFrame(list(enumerate(texts)), "rid long, text string") \
-        .withColumn("toks", X.clean_tokens(F.col("text")))
-    a = df.withColumn("polarity", token_scorer(load_lexicon(lex))(F.col("toks"))).select("rid", "polarity")
-    b = score_tokens_by_join(df, "rid", "toks", lex).select("rid", "polarity")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def test_exact_rounding_helpers(spark):
     rng = random.Random(11)
     pairs = [(rng.randint(-10**12, 10**12), rng.randint(1, 10**6)) for _ in range(500)]
@@ -279,12 +267,23 @@ def test_invoice_watermark_drops_lines_older_than_the_bound(spark, tmp_path):
     assert [r.Invoice for r in spark.read.parquet(undated).collect()] == ["3"]
 
 
-def test_a_lexicon_over_the_shipping_bound_is_scored_by_joins(spark):
-    from pulsewire.functions.sentiment import add_polarity
+def test_messages_that_are_not_one_object_or_have_a_huge_time(spark):
+    # Payloads made up for the test.
+    payloads = ['{"text":"a","time":1767225600}', '{"text":"b"} junk', '{"text":"c"},{"text":"d"}',
+                '{"text":"e","time":9223372036854775807}', "null", "[]", "", None, "hola", '{"text":"f"']
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "offset long, value string")
+    got = M.parse_posts(df.withColumn("value", F.col("value").cast("binary")), keep=("offset",)).orderBy("offset").collect()
+    assert [r.text for r in got] == ["a", None, None, "e", None, None, None, None, None, None]
+    assert got[0].tweet_created is not None and got[3].tweet_created is None
 
-    lex = spark.createDataFrame(LEXICON, LEX_SCHEMA)
-    df = spark.createDataFrame([(t,) for t, _ in SCORE_CASES], "text string")
-    shipped = add_polarity(df, lex, X.clean_tokens(F.col("text")))
-    joined = add_polarity(df, lex, X.clean_tokens(F.col("text")), max_rows=3)
-    assert "ArrowEvalPython" not in joined._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, shipped.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
+
+def test_csv_columns_are_found_by_name_and_empty_text_is_not_null(spark, tmp_path):
+    from pulsewire.sources.files import read_csv_strings
+    from pulsewire.streaming.jobs import CSV_OPTIONS, read_csv_folder
+
+    (tmp_path / "in.csv").write_text("b,a\n2,1\n")
+    assert read_csv_strings(spark, str(tmp_path / "in.csv"), ["a", "b"]).collect() == [("1", "2")]
+    df = spark.createDataFrame([("",), (None,), ("x, \"y\"\n",)], "text string")
+    df.write.options(**CSV_OPTIONS).csv(str(tmp_path / "out"))
+    back = read_csv_folder(spark, str(tmp_path / "out"), df.schema).collect()
+    assert sorted(back, key=repr) == sorted(df.collect(), key=repr)
