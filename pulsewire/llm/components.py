@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pulsewire.session import checkpoint_root, run_folder
 
-#: Rows of two or three numbers up to which every executor gets a copy: at most about 100 MB.
-SHIPPED_KEYS = 2_000_000
+#: Rows of two or three numbers up to which every executor gets a copy: at most about 50 MB.
+SHIPPED_KEYS = 1_000_000
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -54,20 +54,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     without an id loses no line and takes none from others.
     """
     lines = document_lines(docs.where(F.col("doc_id").isNotNull()))
-    # Equal shingles follow each other in order, so a few more make up for those that repeat.
-    least = F.array_distinct(F.slice(F.sort_array(shingles(F.col("line"))), 1, 2 * KEYS))
     keys = [f"key_{i}" for i in range(KEYS)]
     signed = stored(
-        lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_hash"), least.alias("least"))
-        .select("doc_id", "line_no", "line_hash", *[F.get("least", F.lit(i)).alias(k) for i, k in enumerate(keys)]),
+        lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_hash"), F.sort_array(F.array_distinct(shingles(F.col("line")))).alias("all"))
+        .select("doc_id", "line_no", "line_hash", F.size("all").alias("n"), *[F.get("all", F.lit(i)).alias(k) for i, k in enumerate(keys)]),
         "line-signatures")
     # Lines of one hash have the same keys, so their minimum is any of them.
-    same = signed.groupBy("line_hash").agg(F.count("*").alias("rows"), *[F.min(k).alias(k) for k in keys])
+    same = signed.groupBy("line_hash").agg(F.count("*").alias("rows"), F.min("n").alias("n"), *[F.min(k).alias(k) for k in keys])
 
-    members = same.select(F.col("line_hash").alias("id"), F.explode(F.array(*keys)).alias("key")).where("key is not null")
-    centres = members.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre != last")
+    members = same.select(F.col("line_hash").alias("id"), "n", F.explode(F.array(*keys)).alias("key")).where("key is not null")
+    centres = members.groupBy("key").agg(
+        F.min("id").alias("centre"), F.max("id").alias("last"), F.min_by("n", "id").alias("centre_n")).where("centre != last")
     pairs = stored(
-        members.join(centres.select("key", "centre"), "key").where("id != centre")
+        members.join(centres, "key")
+        # Sets of too different sizes cannot be similar enough.
+        .where(f"id != centre and 100 * least(n, centre_n) >= {SIMILAR} * greatest(n, centre_n)")
         .select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(),
         "line-pairs")
 
