@@ -38,30 +38,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round joins every node to its neighbour of lowest rank, a hash of the
     id, and goes on with the links between the merged nodes. Ranks are random,
     so each round merges a constant share of the nodes even of a long chain.
+    Rounds pass tables on: a checkpoint would hand the optimiser all that it knows
+    about the columns, which grows from round to round until the driver is full.
     """
 
     def rank(name: str):
         return F.struct(F.xxhash64(name).alias("rank"), F.col(name).alias("node"))
 
-    links = cut_lineage(links.where("a != b").select("a", "b").distinct())
+    links = stored(links.where("a != b").select("a", "b").distinct(), "links")
     nodes = None
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        parent = cut_lineage(
+        parent = stored(
             both.groupBy(F.col("a").alias("id"))
             .agg(F.min(rank("b")).alias("near"))
-            .select("id", F.least(F.struct(F.xxhash64("id").alias("rank"), F.col("id").alias("node")), "near")["node"].alias("to"))
+            .select("id", F.least(F.struct(F.xxhash64("id").alias("rank"), F.col("id").alias("node")), "near")["node"].alias("to")),
+            "parents",
         )
         a = parent.select(F.col("id").alias("a"), F.col("to").alias("to_a"))
         b = parent.select(F.col("id").alias("b"), F.col("to").alias("to_b"))
-        links = cut_lineage(
-            links.join(a, "a").join(b, "b").where("to_a != to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct()
+        links = stored(
+            links.join(a, "a").join(b, "b").where("to_a != to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(),
+            "links",
         )
         if nodes is None:
             nodes = parent
         else:
             moved = parent.select(F.col("id").alias("to"), F.col("to").alias("next"))
-            nodes = cut_lineage(nodes.join(moved, "to", "left").select("id", F.coalesce("next", "to").alias("to")))
+            nodes = stored(nodes.join(moved, "to", "left").select("id", F.coalesce("next", "to").alias("to")), "nodes")
     if nodes is None:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     smallest = nodes.groupBy("to").agg(F.min("id").alias("component"))
