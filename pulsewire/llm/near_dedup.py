@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.llm.components import connected_components, cut_lineage
+from pulsewire.llm.components import connected_components, cut_lineage, stored
 from pulsewire.llm.word_hashes import mix, run_hashes, word_hashes
 
 WORDS = 5
@@ -117,16 +117,23 @@ def find_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         pairs = (
             members.alias("members").join(centres, "bucket")
             .where("members.component != centre.component and 100 * least(members.n, centre.n) >= %d * greatest(members.n, centre.n)" % SIMILAR)
-            .select(F.least("members.id", "centre.id").alias("a"), F.greatest("members.id", "centre.id").alias("b")).distinct()
+            .select(
+                F.least("members.id", "centre.id").alias("a"), F.greatest("members.id", "centre.id").alias("b"),
+                F.least("members.component", "centre.component").alias("low"), F.greatest("members.component", "centre.component").alias("high"))
+            .distinct()
         )
         left, right = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
-        found = cut_lineage(pairs.join(left, "a").join(right, "b").where(similar(F.col("set_a"), F.col("set_b"))).select("a", "b"))
-        if links is not None and found.isEmpty():
+        found = stored(
+            pairs.join(left, "a").join(right, "b").where(similar(F.col("set_a"), F.col("set_b"))).select("a", "b", "low", "high"), "similar-documents")
+        new = found.select("a", "b")
+        if links is not None and new.isEmpty():
             return links
-        links = found if links is None else links.union(found)
+        links = new if links is None else links.union(new)
+        # New links join the components of earlier rounds, so only those are looked at again.
+        merged = connected_components(found.select(F.col("low").alias("a"), F.col("high").alias("b")))
+        merged = merged.select(F.col("id").alias("component"), F.col("component").alias("joined"))
+        grouped = members.join(merged, "component", "left").select("id", F.coalesce("joined", "component").alias("component"), "n", "bucket")
         # Only buckets whose members are not all connected yet can hold another link.
-        group = connected_components(links)
-        grouped = members.drop("component").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
         apart = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         members = cut_lineage(grouped.join(apart.select("bucket"), "bucket"))
         seed += 1
