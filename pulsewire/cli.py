@@ -3,10 +3,12 @@
     spark-submit pulsewire/cli.py word-count <input text files> <output folder>
     spark-submit pulsewire/cli.py invoice-totals <tables folder> <output folder>
     spark-submit pulsewire/cli.py timeline <tables folder>
+    spark-submit pulsewire/cli.py segment-kpis <accounts CSV> <output folder>
 
 ``word-count`` reads text files (a file, folder or glob) line by line and
 writes every space-separated token with its count as Parquet; ``invoice-totals``
-writes the total per invoice; ``timeline`` prints the ten earliest scored posts.
+writes the total per invoice; ``timeline`` prints the ten earliest scored posts;
+``segment-kpis`` writes one row of KPIs per job segment of a CSV file with a header.
 An output folder that already exists is an error; nothing is overwritten.
 """
 
@@ -20,7 +22,7 @@ import sys
 def main(argv: list[str] | None = None) -> None:
     if __package__ in (None, ""):
         sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    from pulsewire.plans import corpus, orders, posts
+    from pulsewire.plans import accounts, corpus, orders, posts
     from pulsewire.session import build_session
 
     parser = argparse.ArgumentParser(prog="pulsewire")
@@ -33,6 +35,9 @@ def main(argv: list[str] | None = None) -> None:
     it.add_argument("output")
     tl = sub.add_parser("timeline")
     tl.add_argument("tables")
+    sk = sub.add_parser("segment-kpis")
+    sk.add_argument("input")
+    sk.add_argument("output")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"pulsewire-{args.job}")
@@ -40,6 +45,8 @@ def main(argv: list[str] | None = None) -> None:
         corpus.word_count_files(spark, args.input).write.parquet(args.output)
     elif args.job == "invoice-totals":
         orders.invoice_totals(spark, args.tables).write.parquet(args.output)
+    elif args.job == "segment-kpis":
+        accounts.segment_kpi_report_csv(spark, args.input).write.parquet(args.output)
     else:
         posts.polarity_timeline(spark, args.tables).show(truncate=False)
     spark.stop()

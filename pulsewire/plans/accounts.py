@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsewire.catalog import read_table
 from pulsewire.functions.numbers import round_half_even_ratio
+from pulsewire.sources.files import read_csv_typed
 
 # Baseline the dashboard compares against: KPI deltas are value minus this.
 KPI_BASELINE = 10
@@ -86,6 +87,11 @@ def segment_kpi_report(spark: SparkSession, base: str) -> DataFrame:
     return segment_kpis_of(_accounts(spark, base))
 
 
+def segment_kpi_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The same report over a CSV file of accounts with a header; column types are inferred."""
+    return segment_kpis_of(read_csv_typed(spark, path))
+
+
 def segment_cube(spark: SparkSession, base: str) -> DataFrame:
     """Counts and means for every combination of job, marital status and education, with subtotals.
 

@@ -15,6 +15,7 @@ from pulsewire.functions import text as X
 from pulsewire.functions.numbers import round_half_away_ratio, round_half_even_ratio
 from pulsewire.functions.orders import cleanse_orders
 from pulsewire.functions.sentiment import load_lexicon, token_scorer
+from pulsewire.plans.accounts import segment_kpi_report_csv
 from pulsewire.plans.corpus import word_counts_of
 
 LEXICON = [("good", "word", 70, None), ("great", "word", 80, None), ("happy", "word", 80, None),
@@ -287,3 +288,9 @@ def test_csv_columns_are_found_by_name_and_empty_text_is_not_null(spark, tmp_pat
     df.write.options(**CSV_OPTIONS).csv(str(tmp_path / "out"))
     back = read_csv_folder(spark, str(tmp_path / "out"), df.schema).collect()
     assert sorted(back, key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_segment_kpis_of_a_csv_file(spark, tmp_path):
+    (tmp_path / "accounts.csv").write_text("balance,job,marital,age\n100,admin,married,30\n-40,admin,single,41\n7,,married,50\n")
+    row, = segment_kpi_report_csv(spark, str(tmp_path / "accounts.csv")).collect()
+    assert (row.job, row.accounts, row.mean_age, row.age_kpi, row.married_count, row.mean_balance) == ("admin", 2, 35.5, 36, 1, 30.0)
