@@ -72,12 +72,12 @@ LIVE_MESSAGE_SCHEMA = T.StructType([
 ])
 
 # Post time as archived: ``2015-02-21 15:42:29 -0800``.
-POST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}$"
+POST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}\z"
 POST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
 # Seconds since 1970 up to which a time fits a timestamp of microseconds; later ones are NULL.
 LARGEST_EPOCH = 9_223_372_036_854
 # Invoice date as sent: ``2025-12-01 01:19:00``, a UTC wall time.
-INVOICE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+INVOICE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def decode(value: Column | str = "value") -> Column:
@@ -91,9 +91,17 @@ def is_json_object(payload: Column) -> Column:
     return _single(payload, "map<string,string>").isNotNull()
 
 
+def _mark_quoted_words(payload: Column) -> Column:
+    # A string member that holds "NaN" with its quotes gets a control character in front,
+    # as the parser also puts a bare NaN or Infinity between quotes.
+    marked = F.regexp_replace(
+        payload, r'(:\s*")((?:\\"|\\u0022)(?:[+-]?Infinity|NaN)(?:\\"|\\u0022)")', r"$1\\u0001$2")
+    return F.when(payload.rlike(r"NaN\\|Infinity\\"), marked).otherwise(payload)
+
+
 def _bare_number_word(c: Column) -> Column:
-    # A bare JSON NaN or Infinity member arrives as its token in quotes; give the word.
-    return F.regexp_replace(c, r'^"([+-]?Infinity|NaN)"$', "$1")
+    # A bare NaN or Infinity without its quotes; a marked string without its mark.
+    return F.regexp_replace(c, r'^(?:"([+-]?Infinity|NaN)"|\x01("(?:[+-]?Infinity|NaN)"))\z', "$1$2")
 
 
 def _single(payload: Column, element: str) -> Column:
@@ -154,13 +162,19 @@ def parse_posts(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offs
     )
 
 
-def parse_orders(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Decode order-line messages into the eight raw strings plus the broker timestamp."""
-    o = parsed_fields(messages, (*keep, "timestamp"), decode("value"), ORDER_SCHEMA)
+def parse_orders(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                 is_object: str | None = None) -> DataFrame:
+    """Decode order-line messages into the eight raw strings plus the broker timestamp.
+
+    With ``is_object``, a column of that name says whether the payload is a JSON object.
+    """
+    line = parse_json(_mark_quoted_words(decode("value")), ORDER_SCHEMA).alias("line_")
+    o = messages.select(*keep, "timestamp", F.inline(F.array(F.struct(line))))
     return o.select(
         *keep,
-        *[_bare_number_word(F.col(f)).alias(f) for f in ORDER_FIELDS],
+        *[_bare_number_word(F.col("line_")[f]).alias(f) for f in ORDER_FIELDS],
         "timestamp",
+        *([F.col("line_").isNotNull().alias(is_object)] if is_object else []),
     )
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point and digits ('.5', '+3', '4.').
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# Room for money and quantities: 14 integer digits and 6 decimals.
-AMOUNT_TYPE = "decimal(20,6)"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+# Exact money and quantities: 19 integer digits and 9 decimals, with room to sum ten billion of them.
+AMOUNT_TYPE = "decimal(28,9)"
 # Integers as text: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_decimal(text: Column, dtype: str = AMOUNT_TYPE) -> Column:
@@ -23,6 +23,24 @@ def parse_decimal(text: Column, dtype: str = AMOUNT_TYPE) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(dtype))
 
 
+def parse_number(text: Column) -> Column:
+    """The text, without surrounding blanks, read as a double when it is a decimal number of any length."""
+    t = F.trim(text)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
+def product_in_cents(a: Column, b: Column) -> Column:
+    """``a * b`` of two amounts, rounded once to two decimals with halves away from zero.
+
+    Spark keeps 38 digits of a product. Factors with up to 12 integer digits and
+    six decimals are multiplied exactly; of longer ones the product is cut to six
+    decimals first. A product of more than 26 integer digits is NULL.
+    """
+    short_a, short_b = a.try_cast("decimal(18,6)"), b.try_cast("decimal(19,6)")
+    exact = F.when((short_a == a) & (short_b == b), F.round(short_a * short_b, 2))
+    return F.coalesce(exact, F.round(F.try_multiply(a, b), 2)).try_cast("decimal(28,2)")
+
+
 def parse_integer(text: Column) -> Column:
     """The text read as a 64-bit integer when it is one; anything else is NULL."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))

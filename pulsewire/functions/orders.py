@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.functions.messages import invoice_time
-from pulsewire.functions.numbers import clamp_non_negative, parse_decimal
+from pulsewire.functions.numbers import clamp_non_negative, parse_decimal, parse_number, product_in_cents
 
 MISSING_DESCRIPTION = "Description Not Provided"
 INVOICE_KEYS = ("Invoice", "InvoiceDate", "CustomerID", "Country", "Cancelled")
@@ -37,7 +37,7 @@ def amount(text: Column) -> Column:
 
 def line_total(price: Column, quantity: Column) -> Column:
     """Price times quantity, exact, rounded to cents with halves away from zero."""
-    return F.round(price * quantity, 2)
+    return product_in_cents(price, quantity)
 
 
 def cleanse_orders(parsed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -58,9 +58,9 @@ def cleanse_orders(parsed: DataFrame, keep: tuple[str, ...] = ("partition", "off
             "Invoice",
             "StockCode",
             fill_description(F.col("Description")).alias("Description"),
-            qty.cast("double").alias("Quantity"),
+            clamp_non_negative(parse_number(F.col("Quantity"))).alias("Quantity"),
             invoice_time(F.col("InvoiceDate")).alias("InvoiceDate"),
-            price.cast("double").alias("Price"),
+            clamp_non_negative(parse_number(F.col("Price"))).alias("Price"),
             "CustomerID",
             "Country",
             cancelled_flag(F.col("Invoice")).alias("Cancelled"),

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from pulsewire.catalog import read_table
 from pulsewire.functions import messages as M
-from pulsewire.functions.numbers import DECIMAL_PATTERN
-from pulsewire.functions.orders import INVOICE_KEYS, cleanse_orders
+from pulsewire.functions.numbers import DECIMAL_PATTERN, parse_decimal
+from pulsewire.functions.orders import INVOICE_KEYS, amount, cleanse_orders, line_total
 from pulsewire.operators.partitions import spread
 from pulsewire.operators.sessions import sessionize
 from pulsewire.operators.topk import top_k
-from pulsewire.session import use_utc
+from pulsewire.session import run_folder, use_utc
 
 # Reference instant for recency: the end of the observed order period.
 RFM_REFERENCE_TIME = "2026-03-01 00:00:00"
@@ -56,10 +56,23 @@ def invoice_totals(spark: SparkSession, base: str) -> DataFrame:
     return invoice_totals_of(_cleansed(spark, base))
 
 
-def order_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Status of every order message: the first validation failure, or ``ok``."""
+def order_line_quarantine(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Route every order message: good lines to a cleansed table, the others to a quarantine table.
+
+    Writes ``cleansed`` (typed lines with their totals) and ``checked/usable=false``
+    (raw value and status of every other message) under ``folder``, by default a
+    new run folder. Returns the status of every message: its first validation
+    failure, or ``ok``.
+    """
     use_utc(spark)
-    return order_line_status(read_table(spark, base, "order_topic")).select("partition", "offset", "status")
+    folder = folder or run_folder(spark, "order-quarantine")
+    lines = order_line_status(spread(read_table(spark, base, "order_topic")))
+    ok = F.col("status") == "ok"
+    lines.withColumn("value", F.when(~ok, F.col("value"))).withColumn("usable", ok) \
+        .write.partitionBy("usable").parquet(f"{folder}/checked")
+    checked = spark.read.schema(lines.schema.add("usable", "boolean")).parquet(f"{folder}/checked")
+    cleanse_orders(checked.where("usable")).drop("total_dec", "quantity_dec").write.parquet(f"{folder}/cleansed")
+    return checked.select("partition", "offset", "status")
 
 
 def order_line_status(topic: DataFrame) -> DataFrame:
@@ -70,21 +83,20 @@ def order_line_status(topic: DataFrame) -> DataFrame:
     decimal number after trimming blanks), ``bad_date`` (not
     ``yyyy-MM-dd HH:mm:ss``); otherwise ``ok``.
     """
-    parsed = M.parse_orders(topic, keep=("partition", "offset", "value"))
-    obj = F.coalesce(M.is_json_object(M.decode("value")), F.lit(False))
+    parsed = M.parse_orders(topic, keep=("partition", "offset", "value"), is_object="is_object")
 
     def is_number(c: str) -> F.Column:
         return F.coalesce(F.trim(c).rlike(DECIMAL_PATTERN), F.lit(False))
 
     status = (
-        F.when(F.col("value").isNull() | ~obj, "no_payload")
+        F.when(~F.col("is_object"), "no_payload")
         .when(F.col("CustomerID").isNull(), "no_customer")
         .when(~is_number("Price"), "bad_price")
         .when(~is_number("Quantity"), "bad_quantity")
         .when(~F.coalesce(F.col("InvoiceDate").rlike(M.INVOICE_DATE_PATTERN), F.lit(False)), "bad_date")
         .otherwise("ok")
     )
-    return parsed.withColumn("status", status)
+    return parsed.withColumn("status", status).drop("is_object")
 
 
 def daily_revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
@@ -237,13 +249,11 @@ def order_returns_by_product(spark: SparkSession, base: str) -> DataFrame:
     lines, returned units (minus the negative quantities) and their value
     (price, negatives as zero, times returned units, rounded to cents per line).
     """
-    from pulsewire.functions.numbers import clamp_non_negative, parse_decimal
-
     p = orders_parse(spark, base).where(
         F.col("CustomerID").isNotNull() & F.col("Invoice").startswith("C") & F.col("StockCode").isNotNull())
     qty = parse_decimal(F.col("Quantity"))
     returned = F.when(qty < 0, -qty)
-    value = F.round(clamp_non_negative(parse_decimal(F.col("Price"))) * returned, 2)
+    value = line_total(amount(F.col("Price")), returned)
     return p.groupBy("StockCode").agg(
         F.count_distinct("Invoice").alias("invoices"),
         F.count("*").alias("lines"),

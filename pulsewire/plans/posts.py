@@ -17,7 +17,7 @@ from pulsewire.functions.numbers import DECIMAL_PATTERN, parse_integer, round_ha
 from pulsewire.functions.sentiment import add_polarity, load_lexicon, sentence_scorer
 from pulsewire.operators.partitions import spread
 from pulsewire.operators.topk import keep_latest, top_k, top_k_per_group
-from pulsewire.session import use_utc
+from pulsewire.session import run_folder, use_utc
 
 
 def _archive(spark: SparkSession, base: str) -> DataFrame:
@@ -59,18 +59,22 @@ def _as_stored(df: DataFrame) -> DataFrame:
     return df.select("tweet_created", "text", F.col("polarity").cast("float").alias("polarity"))
 
 
+def _scored_top(spark: SparkSession, base: str, n: int, order: list[F.Column]) -> DataFrame:
+    # Equal texts have equal polarity, so time and text decide the order and only n posts are scored.
+    use_utc(spark)
+    topic = spread(read_table(spark, base, "post_topic").select("value"))
+    first = top_k(M.parse_posts(topic, keep=()).select("tweet_created", "text"), n, order)
+    return top_k(_as_stored(with_polarity(first, _lexicon(spark, base))), n, order)
+
+
 def polarity_timeline(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` earliest scored posts (NULL times last), which the dashboard plots over time."""
-    rows = _as_stored(scored_messages(spark, base))
-    return top_k(rows, n, [F.asc_nulls_last("tweet_created"), F.asc_nulls_last("text"),
-                           F.asc_nulls_last("polarity")])
+    return _scored_top(spark, base, n, [F.asc_nulls_last("tweet_created"), F.asc_nulls_last("text")])
 
 
 def latest_scored_posts(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` newest scored posts (NULL times last): the live view of the dashboard."""
-    rows = _as_stored(scored_messages(spark, base))
-    return top_k(rows, n, [F.desc_nulls_last("tweet_created"), F.asc_nulls_last("text"),
-                           F.asc_nulls_last("polarity")])
+    return _scored_top(spark, base, n, [F.desc_nulls_last("tweet_created"), F.asc_nulls_last("text")])
 
 
 def hourly_polarity(spark: SparkSession, base: str) -> DataFrame:
@@ -84,26 +88,37 @@ def hourly_polarity(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def post_message_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Check every post message: ``null_value``, ``not_object``, ``no_text``, ``no_time`` or ``ok``."""
+def post_message_quarantine(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Check every post message: ``null_value``, ``not_object``, ``no_text``, ``no_time`` or ``ok``.
+
+    Messages that are not ``ok`` go with their raw value and status to the table
+    ``checked/usable=false`` under ``folder``, by default a new run folder.
+    """
     use_utc(spark)
-    topic = read_table(spark, base, "post_topic")
-    return post_message_status(topic).select("partition", "offset", "status")
+    folder = folder or run_folder(spark, "post-quarantine")
+    topic = spread(read_table(spark, base, "post_topic").select("partition", "offset", "value"))
+    messages = post_message_status(topic)
+    ok = F.col("status") == "ok"
+    messages.withColumn("value", F.when(~ok, F.col("value"))).withColumn("usable", ok) \
+        .write.partitionBy("usable").parquet(f"{folder}/checked")
+    return spark.read.schema(messages.schema).parquet(f"{folder}/checked").select("partition", "offset", "status")
 
 
 def post_message_status(topic: DataFrame) -> DataFrame:
     """Topic rows plus a ``status``: the first reason a post message cannot be scored, or ``ok``."""
     payload = M.decode("value")
-    m = M.parse_json(payload, M.POST_MESSAGE_SCHEMA)
-    t = M.post_time(m["tweet_created"], m["time"])
+    # Parsed inside a one-element inline, so that no later expression parses again.
+    once = F.struct(M.parse_json(payload, M.POST_MESSAGE_SCHEMA).alias("post_"),
+                    M.is_json_object(payload).alias("is_object_"))
+    post = F.col("post_")
     status = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(~F.coalesce(M.is_json_object(payload), F.lit(False)), "not_object")
-        .when(m["text"].isNull(), "no_text")
-        .when(t.isNull(), "no_time")
+        .when(~F.col("is_object_"), "not_object")
+        .when(post["text"].isNull(), "no_text")
+        .when(M.post_time(post["tweet_created"], post["time"]).isNull(), "no_time")
         .otherwise("ok")
     )
-    return topic.withColumn("status", status)
+    return topic.select("*", F.inline(F.array(once))).select(*topic.columns, status.alias("status"))
 
 
 # ---------------------------------------------------------------- archive text

@@ -22,21 +22,14 @@ from pulsewire.sources.topics import Topic, table_topic
 from pulsewire.streaming import jobs as J
 
 
-def _parallelism() -> int | None:
-    from pyspark import SparkContext
+def post_source(spark: SparkSession, base: str) -> Topic:
+    """The posts topic replayed from its table."""
+    return table_topic(spark, base, "post_topic", "posts")
 
-    sc = SparkContext._active_spark_context
-    return sc.defaultParallelism if sc else None
 
-
-def post_source(base: str, starting_offsets: str = "earliest") -> Topic:
-    """The posts topic replayed from its table, each micro-batch spread over the cluster's cores."""
-    return table_topic(base, "post_topic", "posts", starting_offsets, _parallelism())
-
-
-def order_source(base: str, starting_offsets: str = "earliest") -> Topic:
-    """The orders topic replayed from its table, each micro-batch spread over the cluster's cores."""
-    return table_topic(base, "order_topic", "orders", starting_offsets, _parallelism())
+def order_source(spark: SparkSession, base: str) -> Topic:
+    """The orders topic replayed from its table."""
+    return table_topic(spark, base, "order_topic", "orders")
 
 
 def _lexicon(spark: SparkSession, base: str) -> DataFrame:
@@ -59,14 +52,14 @@ def scored_table(spark: SparkSession, table: str) -> DataFrame:
 def sentiment_stream(spark: SparkSession, base: str) -> DataFrame:
     """The whole post job: every message of the posts topic scored and appended to the table."""
     run = run_folder(spark, "sentiment")
-    table = run_sentiment(spark, post_source(base), _lexicon(spark, base), run)
+    table = run_sentiment(spark, post_source(spark, base), _lexicon(spark, base), run)
     return scored_table(spark, table)
 
 
 def console_preview(spark: SparkSession, base: str) -> DataFrame:
     """The post job with its console display; returns the rows the console sink received."""
     run = run_folder(spark, "console")
-    run_sentiment(spark, post_source(base), _lexicon(spark, base), run, console=True,
+    run_sentiment(spark, post_source(spark, base), _lexicon(spark, base), run, console=True,
                   truncate=True, console_table=f"{run}/console")
     return scored_table(spark, f"{run}/console")
 
@@ -74,13 +67,17 @@ def console_preview(spark: SparkSession, base: str) -> DataFrame:
 def stream_fan_out(spark: SparkSession, base: str) -> DataFrame:
     """One post stream, two sinks fed from each batch computed once; rows tagged by sink."""
     run = run_folder(spark, "fan_out")
-    table = run_sentiment(spark, post_source(base), _lexicon(spark, base), run, console=True,
+    table = run_sentiment(spark, post_source(spark, base), _lexicon(spark, base), run, console=True,
                           console_table=f"{run}/console")
     t = scored_table(spark, table).select(F.lit("table").alias("sink"), "*")
     c = scored_table(spark, f"{run}/console").select(F.lit("console").alias("sink"), "*")
     return t.unionByName(c)
 
 
+def _embedded_database(run: str) -> str:
+    return f"jdbc:derby:memory:{run.rsplit('/', 1)[-1].replace('-', '_')};create=true"
+
+
 def scored_posts_db_round_trip(spark: SparkSession, base: str, url: str | None = None,
                                partitions: int = 4) -> DataFrame:
     """Scored posts appended per batch to a relational table, then read back in parallel.
@@ -89,10 +86,9 @@ def scored_posts_db_round_trip(spark: SparkSession, base: str, url: str | None =
     this Spark process can see (local runs).
     """
     run = run_folder(spark, "jdbc")
-    if url is None:
-        url = f"jdbc:derby:memory:{run.rsplit('/', 1)[-1].replace('-', '_')};create=true"
+    url = url or _embedded_database(run)
     jdbc = {"url": url, "table": "scored_posts"}
-    run_sentiment(spark, post_source(base), _lexicon(spark, base), run, console=False, jdbc=jdbc)
+    run_sentiment(spark, post_source(spark, base), _lexicon(spark, base), run, console=False, jdbc=jdbc)
     back = read_parallel(spark, url, "scored_posts", "tweet_created", partitions)
     return back.select("tweet_created", "text", F.col("polarity").cast("float").alias("polarity"))
 
@@ -101,7 +97,7 @@ def csv_sink_compact(spark: SparkSession, base: str) -> DataFrame:
     """The scored stream written to a checkpointed CSV folder, compacted into one file, read back."""
     use_utc(spark)
     run = run_folder(spark, "csv")
-    J.start_csv_sink(spark, post_source(base), _lexicon(spark, base), f"{run}/csv", f"{run}/checkpoint",
+    J.start_csv_sink(spark, post_source(spark, base), _lexicon(spark, base), f"{run}/csv", f"{run}/checkpoint",
                      available_now=True).awaitTermination()
     J.compact_csv(spark, f"{run}/csv", f"{run}/compact", J.SCORED_SCHEMA)
     return J.read_csv_folder(spark, f"{run}/compact", J.SCORED_SCHEMA)
@@ -111,9 +107,8 @@ def invoice_changelog_table(spark: SparkSession, base: str, **kw) -> tuple[str,
     use_utc(spark)
     run = run_folder(spark, "invoices")
     changelog = f"{run}/invoice_changelog"
-    with J.state_partitions(spark, _parallelism()):
-        J.start_invoice_job(spark, order_source(base), changelog, f"{run}/checkpoint",
-                            available_now=True, **kw).awaitTermination()
+    J.start_invoice_job(spark, order_source(spark, base), changelog, f"{run}/checkpoint",
+                        available_now=True, **kw).awaitTermination()
     return run, changelog
 
 
@@ -123,11 +118,17 @@ def current_totals(spark: SparkSession, changelog: str) -> DataFrame:
                           ["total_amount"])
 
 
-def invoice_totals_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The whole invoice job over the orders topic; returns the current-totals table."""
-    run, changelog = invoice_changelog_table(spark, base)
+def invoice_totals_stream(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
+    """The whole invoice job over the orders topic; returns the table of current totals it upserts.
+
+    Without a ``url`` an embedded in-memory Derby database is used, which only
+    this Spark process can see (local runs).
+    """
+    url = url or _embedded_database(run_folder(spark, "invoice-totals"))
+    run, changelog = invoice_changelog_table(spark, base, jdbc={"url": url, "table": "invoice_totals"})
     J.start_invoice_console(spark, changelog, f"{run}/console-checkpoint", available_now=True).awaitTermination()
-    return current_totals(spark, changelog)
+    totals = spark.read.format("jdbc").option("url", url).option("dbtable", "invoice_totals").load()
+    return totals.select(*INVOICE_KEYS, "total_amount")
 
 
 def invoice_changelog(spark: SparkSession, base: str) -> DataFrame:
@@ -144,13 +145,13 @@ def invoice_totals_watermark(spark: SparkSession, base: str, lateness: str = "2
     use_utc(spark)
     run = run_folder(spark, "invoices_bounded")
     changelog = f"{run}/invoice_changelog"
-    others = {q.id for q in spark.streams.active}
-    with J.state_partitions(spark, _parallelism()):
-        J.start_invoice_job(spark, order_source(base), changelog, f"{run}/checkpoint", watermark=lateness,
-                            late_table=f"{run}/undated", available_now=True).awaitTermination()
-        for q in spark.streams.active:
-            if q.id not in others:
-                q.awaitTermination()
+    source = order_source(spark, base)
+    started = [
+        J.start_invoice_job(spark, source, changelog, f"{run}/checkpoint", watermark=lateness, available_now=True),
+        J.start_undated_lines(spark, source, f"{run}/undated", f"{run}/undated-checkpoint", available_now=True),
+    ]
+    for query in started:
+        query.awaitTermination()
     return current_totals(spark, changelog)
 
 
@@ -159,9 +160,8 @@ def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "word_count")
     lines = spark.readStream.schema(read_table(spark, base, "corpus_lines").schema) \
         .option("pathGlobFilter", "corpus_lines.parquet").parquet(base)
-    with J.state_partitions(spark, _parallelism()):
-        J.start_keyed_aggregate(word_counts_of(lines), f"{run}/changelog", f"{run}/checkpoint",
-                                available_now=True).awaitTermination()
+    J.start_keyed_aggregate(word_counts_of(lines), f"{run}/changelog", f"{run}/checkpoint",
+                            available_now=True).awaitTermination()
     changelog = read_batches(spark, f"{run}/changelog", _schema("word string, count bigint"))
     return latest_per_key(changelog, ["word"], ["count"])
 
@@ -176,10 +176,9 @@ def hashtag_windows(spark: SparkSession, base: str) -> DataFrame:
     """Trending hashtags on the posts stream: counts per hour-long window sliding every 15 minutes."""
     use_utc(spark)
     run = run_folder(spark, "hashtags")
-    posts = M.parse_posts(post_source(base).read_stream(spark), keep=())
-    with J.state_partitions(spark, _parallelism()):
-        J.start_keyed_aggregate(J.hashtag_window_counts(posts), f"{run}/changelog", f"{run}/checkpoint",
-                                available_now=True).awaitTermination()
+    posts = M.parse_posts(post_source(spark, base).read_stream(spark), keep=())
+    J.start_keyed_aggregate(J.hashtag_window_counts(posts), f"{run}/changelog", f"{run}/checkpoint",
+                            available_now=True).awaitTermination()
     schema = _schema("window_start timestamp, window_end timestamp, hashtag string, count bigint")
     return latest_per_key(read_batches(spark, f"{run}/changelog", schema),
                           ["window_start", "window_end", "hashtag"], ["count"])
@@ -189,10 +188,9 @@ def polarity_by_airline_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running post count, scored count and mean polarity per carrier on the posts stream."""
     use_utc(spark)
     run = run_folder(spark, "airline")
-    scored = J.scored_posts(post_source(base).read_stream(spark), _lexicon(spark, base))
-    with J.state_partitions(spark, _parallelism()):
-        J.start_keyed_aggregate(J.airline_polarity(scored), f"{run}/changelog", f"{run}/checkpoint",
-                                available_now=True).awaitTermination()
+    scored = J.scored_posts(post_source(spark, base).read_stream(spark), _lexicon(spark, base))
+    J.start_keyed_aggregate(J.airline_polarity(scored), f"{run}/changelog", f"{run}/checkpoint",
+                            available_now=True).awaitTermination()
     schema = _schema("airline string, posts bigint, scored bigint, mean_polarity double")
     return latest_per_key(read_batches(spark, f"{run}/changelog", schema), ["airline"],
                           ["posts", "scored", "mean_polarity"])
@@ -202,10 +200,9 @@ def hourly_polarity_stream(spark: SparkSession, base: str, lateness: str = "1 ho
     """Hourly polarity windows with a lateness bound, each emitted once when it closes."""
     use_utc(spark)
     run = run_folder(spark, "hourly")
-    scored = J.scored_posts(post_source(base).read_stream(spark), _lexicon(spark, base))
-    with J.state_partitions(spark, _parallelism()):
-        J.start_append_aggregate(J.hourly_polarity_windows(scored, lateness), f"{run}/windows",
-                                 f"{run}/checkpoint", available_now=True).awaitTermination()
+    scored = J.scored_posts(post_source(spark, base).read_stream(spark), _lexicon(spark, base))
+    J.start_append_aggregate(J.hourly_polarity_windows(scored, lateness), f"{run}/windows",
+                             f"{run}/checkpoint", available_now=True).awaitTermination()
     schema = _schema("hour timestamp, hour_end timestamp, posts bigint, scored bigint, "
                      "mean_polarity double, negative bigint")
     return read_batches(spark, f"{run}/windows", schema).drop(BATCH_COLUMN)
@@ -215,9 +212,8 @@ def post_message_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct payload of the posts stream once, with its copy count and first timestamp."""
     use_utc(spark)
     run = run_folder(spark, "dedup")
-    with J.state_partitions(spark, _parallelism()):
-        J.start_keyed_aggregate(J.payload_copies(post_source(base).read_stream(spark)), f"{run}/changelog",
-                                f"{run}/checkpoint", available_now=True).awaitTermination()
+    J.start_keyed_aggregate(J.payload_copies(post_source(spark, base).read_stream(spark)), f"{run}/changelog",
+                            f"{run}/checkpoint", available_now=True).awaitTermination()
     schema = _schema("value binary, copies bigint, first_timestamp timestamp")
     return latest_per_key(read_batches(spark, f"{run}/changelog", schema), ["value"],
                           ["copies", "first_timestamp"])
@@ -227,8 +223,7 @@ def topic_to_landing(spark: SparkSession, base: str) -> DataFrame:
     """Both raw topics landed as Parquet partitioned by topic and day, read back."""
     use_utc(spark)
     run = run_folder(spark, "landing")
-    raw = [table_topic(base, "post_topic", "posts"), table_topic(base, "order_topic", "orders")]
-    J.start_landing(spark, raw, f"{run}/landing",
+    J.start_landing(spark, [post_source(spark, base), order_source(spark, base)], f"{run}/landing",
                     f"{run}/checkpoint", available_now=True).awaitTermination()
     return spark.read.parquet(f"{run}/landing").select(
         "topic", "day", "partition", "offset", "timestamp", "value")
@@ -248,7 +243,7 @@ def sentiment_model_score_stream(spark: SparkSession, base: str) -> DataFrame:
     train, _ = split_archive(read_table(spark, base, "post_archive"))
     train_sentiment_model(train, f"{run}/model")
     model = PipelineModel.load(f"{run}/model")
-    posts = M.parse_posts(post_source(base).read_stream(spark), keep=()).where(F.col("text").isNotNull())
+    posts = M.parse_posts(post_source(spark, base).read_stream(spark), keep=()).where(F.col("text").isNotNull())
     scored = predict(model, posts.withColumn("airline_sentiment", F.lit(None).cast("string"))) \
         .select("tweet_created", "text", "predicted")
     J.start_append_aggregate(scored, f"{run}/predictions", f"{run}/checkpoint",

@@ -92,9 +92,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    # The file system of a path (local, HDFS, object stores), and the path as Hadoop knows it.
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Hadoop can reach (local, HDFS, object stores)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    fs, p = _file_system(spark, path)
     return bool(fs.exists(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Hadoop can reach."""
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsewire.functions.messages import TOPIC_SCHEMA
+from pulsewire.session import path_exists
 from pulsewire.sources.topics import Topic
 
 
@@ -13,7 +15,8 @@ def publish(messages: DataFrame, topic: Topic) -> None:
 
     Kafka assigns partitions and offsets on append. A folder topic gets one
     Parquet file per task with the broker's columns; ``partition`` is the
-    writing task and ``offset`` a position unique within it.
+    writing task, and ``offset`` counts its rows on from the largest offset that
+    the folder holds. One publisher at a time writes to a folder topic.
     """
     if topic.servers:
         w = (messages.select(F.lit(None).cast("binary").alias("key"), "value").write.format("kafka")
@@ -22,12 +25,17 @@ def publish(messages: DataFrame, topic: Topic) -> None:
             w = w.option(k, v)
         w.save()
         return
+    spark = messages.sparkSession
+    last = None
+    if path_exists(spark, topic.folder):
+        last = spark.read.schema(TOPIC_SCHEMA).parquet(topic.folder).agg(F.max("offset")).first()[0]
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     rows = messages.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic.name).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (row_in_task + F.lit(0 if last is None else last + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -11,7 +11,7 @@ processing-time trigger.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,49 +46,26 @@ INVOICE_SCHEMA = T.StructType(
 )
 
 
-
 def _start(writer, checkpoint: str, every: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, n: int | None):
-    """Start stateful jobs inside this block with ``n`` state partitions.
+def apply_to_topic(spark: SparkSession, source: Topic, checkpoint: str,
+                   plan: Callable[[DataFrame], DataFrame], mode: str = "append") -> DataFrame:
+    """``plan`` over the topic as a stream, from the latest offsets if the topic asks for them.
 
-    A query reads ``spark.sql.shuffle.partitions`` when it first starts on a
-    new checkpoint and keeps that count for the checkpoint's life (a restart
-    uses the stored count). The session setting is restored on leaving.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    if n:
-        spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def prime_from_latest(stream: DataFrame, checkpoint: str) -> None:
-    """Record everything already in a folder topic as seen, so the job starts at the latest offsets.
-
-    Kafka sources do this with ``startingOffsets=latest``; a file source has no
-    such option, so one empty pass over the current files is committed to the
-    checkpoint first. The files are listed, not read.
+    Kafka starts there by itself. A file source has no such option, so on a new
+    checkpoint the plan first runs over the files that are there with none of
+    their rows: they count as seen, and a stateful plan finds its empty state.
     """
-    q = (stream.writeStream.foreachBatch(lambda df, batch_id: None)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def read_topic(spark: SparkSession, source: Topic, checkpoint: str) -> DataFrame:
-    """The topic as a stream; a folder topic read from ``latest`` is primed first."""
     stream = source.read_stream(spark)
     if source.from_latest and not source.servers and not path_exists(spark, f"{checkpoint}/offsets"):
-        prime_from_latest(stream, checkpoint)
-    return stream
+        first = plan(stream.where(F.lit(False))).writeStream.outputMode(mode).foreachBatch(
+            lambda batch, batch_id: batch.write.format("noop").mode("overwrite").save())
+        _start(first, checkpoint, EVERY, available_now=True).awaitTermination()
+    return plan(stream)
 
 
 # ------------------------------------------------------------------ posts
@@ -123,8 +100,7 @@ def start_sentiment_job(spark: SparkSession, source: Topic, lexicon: DataFrame,
     (``TIMESTAMP``, ``TEXT`` or ``CLOB``, ``REAL``) and no key. A failing sink fails
     the batch and so stops the whole job.
     """
-    stream = read_topic(spark, source, checkpoint)
-    scored = _stored(scored_posts(stream, lexicon))
+    scored = apply_to_topic(spark, source, checkpoint, lambda posts: _stored(scored_posts(posts, lexicon)))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -146,8 +122,7 @@ def start_sentiment_job(spark: SparkSession, source: Topic, lexicon: DataFrame,
 def start_csv_sink(spark: SparkSession, source: Topic, lexicon: DataFrame, folder: str,
                    checkpoint: str, *, every: str = EVERY, available_now: bool = False) -> StreamingQuery:
     """Scored posts appended to a checkpointed CSV folder (with header, UTC instants with offset)."""
-    stream = read_topic(spark, source, checkpoint)
-    scored = _stored(scored_posts(stream, lexicon))
+    scored = apply_to_topic(spark, source, checkpoint, lambda posts: _stored(scored_posts(posts, lexicon)))
     w = (scored.writeStream.format("csv").outputMode("append").option("path", folder)
          .options(**CSV_OPTIONS))
     return _start(w, checkpoint, every, available_now)
@@ -191,7 +166,7 @@ def running_invoice_totals(lines: DataFrame) -> DataFrame:
 
 
 def start_invoice_job(spark: SparkSession, source: Topic, changelog: str, checkpoint: str, *,
-                      console: bool = False, watermark: str | None = None, late_table: str | None = None,
+                      console: bool = False, watermark: str | None = None,
                       jdbc: dict | None = None, every: str = EVERY,
                       available_now: bool = False) -> StreamingQuery:
     """The invoice job: a running total per invoice, emitted in update mode.
@@ -208,12 +183,15 @@ def start_invoice_job(spark: SparkSession, source: Topic, changelog: str, checkp
 
     With ``watermark`` (e.g. ``"2 days"``) on ``InvoiceDate``, state of invoices
     older than the bound is evicted and later lines for them are dropped; lines
-    with no date never reach the watermark and go to ``late_table`` instead.
+    with no date have no place there (see :func:`start_undated_lines`).
     """
-    lines = invoice_lines(read_topic(spark, source, checkpoint))
-    if watermark:
-        lines = lines.where(F.col("InvoiceDate").isNotNull()).withWatermark("InvoiceDate", watermark)
-    totals = running_invoice_totals(lines)
+    def running(messages: DataFrame) -> DataFrame:
+        lines = invoice_lines(messages)
+        if watermark:
+            lines = lines.where(F.col("InvoiceDate").isNotNull()).withWatermark("InvoiceDate", watermark)
+        return running_invoice_totals(lines)
+
+    totals = apply_to_topic(spark, source, checkpoint, running, "update")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(*INVOICE_KEYS, F.col("total_dec").cast("double").alias("total_amount"))
@@ -227,12 +205,19 @@ def start_invoice_job(spark: SparkSession, source: Topic, changelog: str, checkp
         finally:
             out.unpersist()
 
-    q = _start(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every, available_now)
-    if watermark and late_table:
-        undated = invoice_lines(source.read_stream(spark)).where(F.col("InvoiceDate").isNull())
-        _start(undated.writeStream.format("parquet").option("path", late_table),
-               f"{checkpoint}-undated", every, available_now)
-    return q
+    return _start(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every, available_now)
+
+
+def start_undated_lines(spark: SparkSession, source: Topic, table: str, checkpoint: str, *,
+                        every: str = EVERY, available_now: bool = False) -> StreamingQuery:
+    """Order lines without an invoice date, appended to ``table``; a job with a watermark leaves them out."""
+    undated = apply_to_topic(spark, source, checkpoint,
+                             lambda messages: invoice_lines(messages).where(F.col("InvoiceDate").isNull()))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table, batch_id)
+
+    return _start(undated.writeStream.foreachBatch(sink), checkpoint, every, available_now)
 
 
 def start_invoice_console(spark: SparkSession, changelog: str, checkpoint: str, *,

@@ -186,14 +186,14 @@ def test_invoice_totals_upserted_into_a_database_equal_the_batch_totals(spark):
     base = data_dir("sf0.001")
     run = run_folder(spark, "upsert-test")
     url = f"jdbc:derby:memory:{run.rsplit('/', 1)[-1].replace('-', '_')};create=true"
-    src = order_source(base)
+    src = order_source(spark, base)
     src = type(src)(name=src.name, folder=src.folder, glob=src.glob, starting_offsets="earliest",
                     max_files_per_trigger=1)
     J.start_invoice_job(spark, src, f"{run}/changelog", f"{run}/checkpoint", available_now=True,
                         jdbc={"url": url, "table": "invoice_totals"}).awaitTermination()
     J.start_invoice_job(spark, src, f"{run}/changelog", f"{run}/checkpoint", available_now=True,
                         jdbc={"url": url, "table": "invoice_totals"}).awaitTermination()
-    table = spark.read.format("jdbc").option("url", url).option("dbtable", "invoice_totals").load()
+    table = spark.read.format("jdbc").option("url", url).option("dbtable", "invoice_totals").load().drop("row_key")
     total = orders.invoice_totals(spark, base)
     assert table.exceptAll(total).count() == 0 and total.exceptAll(table).count() == 0
 

@@ -252,16 +252,12 @@ def test_invoice_watermark_drops_lines_older_than_the_bound(spark, tmp_path):
     topic = Topic(name="orders", folder=str(tmp_path / "topic" / "*"), starting_offsets="earliest",
                   max_files_per_trigger=1)
     cp, log, undated = str(tmp_path / "cp"), str(tmp_path / "log"), str(tmp_path / "undated")
-    J.start_invoice_job(spark, topic, log, cp, watermark="2 days", late_table=undated,
-                        available_now=True).awaitTermination()
-    for q in spark.streams.active:
-        q.awaitTermination()
+    J.start_invoice_job(spark, topic, log, cp, watermark="2 days", available_now=True).awaitTermination()
+    J.start_undated_lines(spark, topic, undated, f"{cp}-undated", available_now=True).awaitTermination()
     piece("p1", [("1", "2026-01-01 10:00:00", "5.00"), ("2", "2026-02-20 10:00:00", "7.00"),
                  ("3", None, "1.00")])
-    J.start_invoice_job(spark, topic, log, cp, watermark="2 days", late_table=undated,
-                        available_now=True).awaitTermination()
-    for q in spark.streams.active:
-        q.awaitTermination()
+    J.start_invoice_job(spark, topic, log, cp, watermark="2 days", available_now=True).awaitTermination()
+    J.start_undated_lines(spark, topic, undated, f"{cp}-undated", available_now=True).awaitTermination()
     totals = {r.Invoice: r.total_amount for r in latest_per_key(
         read_batches(spark, log, J.INVOICE_SCHEMA), ["Invoice"], ["total_amount"]).collect()}
     assert totals == {"1": 1.0, "2": 9.0}
@@ -294,3 +290,110 @@ def test_segment_kpis_of_a_csv_file(spark, tmp_path):
     (tmp_path / "accounts.csv").write_text("balance,job,marital,age\n100,admin,married,30\n-40,admin,single,41\n7,,married,50\n")
     row, = segment_kpi_report_csv(spark, str(tmp_path / "accounts.csv")).collect()
     assert (row.job, row.accounts, row.mean_age, row.age_kpi, row.married_count, row.mean_balance) == ("admin", 2, 35.5, 36, 1, 30.0)
+
+
+def test_amounts_of_any_length_are_kept_and_rounded_once(spark):
+    # Made-up lines: long and tiny numbers, a product just under half a cent, and a trailing line break.
+    payloads = [_order(price="123456789012345", qty="2"), _order(price="0.0000004", qty="1"),
+                _order(price="0.000001", qty="4999.999999"), _order(price="12\n", qty="1"),
+                _order(price="9" * 40, qty="9" * 40)]
+    got = cleanse_orders(M.parse_orders(_messages(spark, payloads))).orderBy("offset").collect()
+    assert [r.Price for r in got] == [123456789012345.0, 4e-7, 1e-6, None, 1e40]
+    assert [r.Total for r in got] == [246913578024690.0, 0.0, 0.0, None, None]
+
+
+def test_a_quoted_nan_keeps_its_quotes(spark):
+    payloads = [_order(desc='"NaN"'), '{"Description": NaN, "Country": "\\"Infinity\\"", "CustomerID": "1"}']
+    got = M.parse_orders(_messages(spark, payloads)).orderBy("offset").collect()
+    assert [r.Description for r in got] == ['"NaN"', "NaN"]
+    assert got[1].Country == '"Infinity"'
+
+
+def test_every_published_message_has_its_own_offset(spark, tmp_path):
+    from pulsewire.sinks.topics import publish
+    from pulsewire.sources.topics import Topic
+
+    topic = Topic(name="posts", folder=str(tmp_path / "topic"))
+    for _ in range(2):
+        publish(spark.range(0, 20, 1, 3).select(F.col("id").cast("string").cast("binary").alias("value")), topic)
+    sent = topic.read_batch(spark)
+    assert sent.count() == 40 == sent.select("partition", "offset").distinct().count()
+
+
+def test_invoice_job_from_latest_totals_only_later_lines(spark, tmp_path):
+    from pulsewire.sinks.tables import read_batches
+    from pulsewire.sources.topics import Topic
+    from pulsewire.streaming import jobs as J
+
+    topic = Topic(name="orders", folder=str(tmp_path / "topic" / "*"))
+    for piece, invoice in enumerate(("old", "new", "newer")):
+        _messages(spark, [_order(invoice=invoice)]).write.parquet(str(tmp_path / "topic" / str(piece)))
+        J.start_invoice_job(spark, topic, str(tmp_path / "log"), str(tmp_path / "cp"),
+                            available_now=True).awaitTermination()
+        J.start_undated_lines(spark, topic, str(tmp_path / "undated"), str(tmp_path / "undated-cp"),
+                              available_now=True).awaitTermination()
+    got = read_batches(spark, str(tmp_path / "log"), J.INVOICE_SCHEMA).collect()
+    assert sorted(r.Invoice for r in got) == ["new", "newer"]
+
+
+def test_a_failing_sink_stops_the_job(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from pulsewire.sources.topics import Topic
+    from pulsewire.streaming import jobs as J
+
+    _messages(spark, [_order()]).write.parquet(str(tmp_path / "topic"))
+    topic = Topic(name="orders", folder=str(tmp_path / "topic"), starting_offsets="earliest")
+    query = J.start_invoice_job(spark, topic, str(tmp_path / "log"), str(tmp_path / "cp"), available_now=True,
+                                jdbc={"url": "jdbc:none:nowhere", "table": "t"})
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+
+
+def test_console_shows_the_batch(spark, capsys):
+    from pulsewire.sinks.console import show_batch
+
+    show_batch(spark.createDataFrame([("x" * 30,)], "text string"), 7, truncate=False)
+    shown = capsys.readouterr().out
+    assert "Batch: 7" in shown and "x" * 30 in shown
+
+
+def test_quarantines_hold_raw_values_and_the_cleansed_table_the_rest(spark, tmp_path):
+    from pulsewire.plans.orders import order_line_quarantine
+    from pulsewire.plans.posts import post_message_quarantine
+
+    # Messages made up for the test.
+    _messages(spark, [_order(), _order(price="abc"), "hola", None]).write.parquet(str(tmp_path / "order_topic.parquet"))
+    _messages(spark, ['{"text": "a", "time": 1}', '{"text": "b"}', "[]"]).write.parquet(str(tmp_path / "post_topic.parquet"))
+    status = order_line_quarantine(spark, str(tmp_path), str(tmp_path / "orders")).orderBy("offset").collect()
+    assert [r.status for r in status] == ["ok", "bad_price", "no_payload", "no_payload"]
+    bad = spark.read.parquet(str(tmp_path / "orders/checked/usable=false")).orderBy("offset").collect()
+    assert [bytes(r.value) if r.value else None for r in bad] == [_order(price="abc").encode(), b"hola", None]
+    assert [r.Total for r in spark.read.parquet(str(tmp_path / "orders/cleansed")).collect()] == [15.3]
+    status = post_message_quarantine(spark, str(tmp_path), str(tmp_path / "posts")).orderBy("offset").collect()
+    assert [r.status for r in status] == ["ok", "no_time", "not_object"]
+    bad = spark.read.parquet(str(tmp_path / "posts/checked/usable=false")).orderBy("offset").collect()
+    assert [bytes(r.value) for r in bad] == [b'{"text": "b"}', b"[]"]
+
+
+def test_a_topic_of_many_files_is_read_in_batches_without_a_shuffle(spark, tmp_path):
+    from dataclasses import replace
+
+    from pulsewire.sinks.tables import BATCH_COLUMN, latest_per_key, read_batches
+    from pulsewire.sources.topics import table_topic
+    from pulsewire.streaming import jobs as J
+
+    lines = [_order(invoice=str(i % 3), price="1", qty="1") for i in range(60)]
+    _messages(spark, lines).repartition(60).write.parquet(str(tmp_path / "order_topic.parquet"))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 27))
+    try:
+        topic = table_topic(spark, str(tmp_path), "order_topic", "orders")
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert topic.min_partitions is None
+    J.start_invoice_job(spark, replace(topic, max_files_per_trigger=25), str(tmp_path / "log"), str(tmp_path / "cp"),
+                        available_now=True).awaitTermination()
+    log = read_batches(spark, str(tmp_path / "log"), J.INVOICE_SCHEMA)
+    assert log.select(BATCH_COLUMN).distinct().count() > 1
+    assert {r.total_amount for r in latest_per_key(log, ["Invoice"], ["total_amount"]).collect()} == {20.0}

@@ -49,3 +49,8 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, base):
 def test_aggregates_are_partial_before_their_shuffle(spark, base):
     p = plan(orders.product_revenue_top(spark, base))
     assert "partial_sum" in p
+
+
+def test_timelines_score_only_the_posts_they_show(spark, base):
+    p = plan(posts.polarity_timeline(spark, base))
+    assert p.index("ArrowEvalPython") < p.rindex("TakeOrderedAndProject")
