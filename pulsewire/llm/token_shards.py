@@ -19,8 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsewire.llm.arrow_batches import runs_of_texts
-
 #: Ids in one shard; the document that crosses it stays whole.
 SHARD_TOKENS = 1 << 20
 #: Distinct words whose ids a worker remembers before it starts afresh.
