@@ -4,9 +4,10 @@ A page is read as text blocks, each with the path of elements from the root
 down to it. All blocks of one path share a score: how much text they hold per
 block, with punctuation as a sign of prose and links as a sign of menus. Scores
 are smoothed over the paths that share a container and fused with the share of
-the page's text there, and every path above a threshold is content. Elements
-that never hold an article's text (menus, footers, notices, forms, comments)
-take no part.
+the page's text there, and every path above a threshold is content. Lists,
+tables and quotes count as part of the container whose paragraphs they stand
+among. Elements that never hold an article's text (menus, footers, notices,
+forms, comments) take no part.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind ends.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+#: Elements that set off a part of the text around them.
+_PARTS = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote figure figcaption pre".split())
 _ASIDE = frozenset("nav header footer aside form button menu dialog head".split())
 #: Words in class, id or role that name something beside the article.
 _ASIDE_NAMES = re.compile(
@@ -100,6 +103,16 @@ def container(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[:-1]
 
 
+def surroundings(path: tuple[str, ...], holders: set[tuple[str, ...]]) -> tuple[str, ...] | None:
+    """The nearest of ``holders`` around the list, table or quote that ``path`` is in."""
+    for i in range(len(path) - 1, 0, -1):
+        if path[:i] in holders:
+            return path[:i]
+        if path[i - 1] not in _PARTS:
+            return None
+    return None
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by line breaks; empty if the page has none."""
     blocks = list(text_blocks(page or ""))
@@ -114,14 +127,22 @@ def main_text(page: str | None) -> str:
     for path in size:
         around[container(path)].append(path)
     total = sum(x[1] for x in size.values())
-    score = {}
-    for near in around.values():
+    score, weight = {}, {}
+    for holder, near in around.items():
         chars = sum(size[p][1] for p in near)
         smooth = sum(ratio[p] * size[p][1] for p in near) / chars
         share = sum(size[p][1] - size[p][3] for p in near) / total
         score |= {p: (ratio[p] + smooth) / 2 * share for p in near}
+        weight[holder] = smooth, share
     least = THRESHOLD * max(score.values())
     chosen = {p for p in size if score[p] >= least and score[p] > 0}
+    holders = {container(p) for p in chosen}
+    for p in size.keys() - chosen:
+        # Nothing but links is a menu wherever it stands.
+        if ratio[p] > 0 and (holder := surroundings(p, holders)):
+            smooth, share = weight[holder]
+            if (ratio[p] + smooth) / 2 * share >= least:
+                chosen.add(p)
     return "\n".join(text for path, text, _ in blocks if path in chosen)
 
 
