@@ -4,10 +4,8 @@ A document is the set of its runs of five words. One hash per run serves all
 bins of the signature: a bin holds the smallest hash of its range, and an empty
 bin borrows from a full one that only the bin's number and the full bins decide
 (optimal densification). Bands of the signature are bucket keys. Equal sets are
-one class from the start. Within a bucket every class is compared with one
-centre only, so pairs grow with the members of a bucket and not with their
-square; buckets whose members stay apart get new centres until a round links
-nothing more. Links are confirmed on the full sets.
+one class from the start. All similar classes of a bucket are linked, which is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -20,14 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.llm.components import connected_components, cut_lineage, stored
+from pulsewire.llm.components import connected_components, cut_lineage
+from pulsewire.llm.similar_sets import find_links
 from pulsewire.llm.word_hashes import mix, run_hashes, word_hashes
 
 WORDS = 5
 #: Two documents at the lowest similarity share no bucket once in four million cases.
 BANDS, ROWS = 40, 4
-#: Least similarity, in percent.
-SIMILAR = 75
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -92,17 +89,9 @@ def shingle_set(text: Column) -> Column:
     return sets(text)
 
 
-def similar(a: Column, b: Column) -> Column:
-    """Whether two sets share ``SIMILAR`` percent of their union."""
-    shared = F.size(F.array_intersect(a, b))
-    return shared * 100 >= (F.size(a) + F.size(b) - shared) * SIMILAR
-
-
-def find_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
+def document_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Confirmed links ``a, b`` between classes (``doc_id, n_shingles, bands``)."""
-    members = classes.select(
-        F.col("doc_id").alias("id"), F.col("doc_id").alias("component"), F.col("n_shingles").alias("n"),
-        F.explode("bands").alias("bucket"))
+    members = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1").select("bucket")
     members = cut_lineage(members.join(shared, "bucket"))
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
@@ -110,35 +99,7 @@ def find_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
         .select(F.col("doc_id").alias("id"), shingle_set(F.col("text")).alias("hashes"))
     )
-    links, seed = None, 0
-    while True:
-        centre = F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(seed)))
-        centres = members.groupBy("bucket").agg(centre.alias("centre"))
-        pairs = (
-            members.alias("members").join(centres, "bucket")
-            .where("members.component != centre.component and 100 * least(members.n, centre.n) >= %d * greatest(members.n, centre.n)" % SIMILAR)
-            .select(
-                F.least("members.id", "centre.id").alias("a"), F.greatest("members.id", "centre.id").alias("b"),
-                F.least("members.component", "centre.component").alias("low"), F.greatest("members.component", "centre.component").alias("high"))
-            .distinct()
-        )
-        left, right = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
-        found = stored(
-            pairs.join(left, "a").join(right, "b").where(similar(F.col("set_a"), F.col("set_b"))).select("a", "b", "low", "high"), "similar-documents")
-        new = found.select("a", "b")
-        if links is not None and new.isEmpty():
-            return links
-        links = new if links is None else links.union(new)
-        # New links join the components of earlier rounds, so only those are looked at again.
-        merged = connected_components(found.select(F.col("low").alias("a"), F.col("high").alias("b")))
-        merged = merged.select(F.col("id").alias("component"), F.col("component").alias("joined"))
-        grouped = members.join(merged, "component", "left").select("id", F.coalesce("joined", "component").alias("component"), "n", "bucket")
-        # Only buckets whose members are not all connected yet can hold another link.
-        apart = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        members = cut_lineage(grouped.join(apart.select("bucket"), "bucket"))
-        seed += 1
-        if members.isEmpty():
-            return links
+    return find_links(members, sets)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -152,7 +113,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     usable = signed.where("doc_id is not null and n_shingles > 0")
     same = usable.groupBy("set_hash").agg(F.min("doc_id").alias("class_id"))
     chosen = same.select(F.col("class_id").alias("doc_id"))
-    links = find_links(docs, usable.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", "set_hash"]))
+    links = document_links(docs, usable.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", "set_hash"]))
     group = connected_components(links).select(F.col("id").alias("class_id"), "component")
     classes = same.join(group, "class_id", "left").select(
         "set_hash", F.coalesce("component", "class_id").alias("component_id"))
