@@ -1,11 +1,10 @@
 """Lines that repeat across documents, exactly or nearly, with one line of each group kept.
 
-A line is cut into pieces of up to eight characters that never cross a word;
-its character shingles are the runs of three pieces, so an edit changes only the
-shingles around it in any script. The smallest hashes of a line's shingles are
-its bucket keys: two lines of the lowest similarity miss each other in one case
-of 256. Every line of a bucket is compared with one centre on the full sets,
-and connected lines form a group. Only DataFrame functions are used.
+The character shingles of a line start at every offset, so one edit changes only
+the few around it in any script. Two lines are compared if they share one of
+their bucket keys: the longest of their runs of two words, as those are rare and
+an edit changes no more than two of them. All similar lines of a bucket are
+linked, and connected lines form a group. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -14,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.llm.components import connected_components, ship_if_small, stored
+from pulsewire.llm.similar_sets import find_links
 
-#: Smallest shingle hashes of a line that serve as bucket keys.
-KEYS = 4
-#: Least similarity of two lines, in percent.
-SIMILAR = 75
+#: Characters of a shingle.
+SHINGLE = 4
+#: Runs of two words that serve as bucket keys of a line.
+KEYS = 10
+#: Lines of fewer words have their single words as keys too.
+FEW_WORDS = 6
 
 
 def plain(line: Column) -> Column:
@@ -27,12 +29,29 @@ def plain(line: Column) -> Column:
 
 
 def shingles(line: Column) -> Column:
-    """``array<long>``: hashes of the line's character shingles; a short line is one shingle."""
-    pieces = F.regexp_extract_all(line, F.lit(r"\S{1,8}"), F.lit(0))
-    return F.transform(
-        F.array(pieces),
-        lambda p: F.transform(F.sequence(F.lit(1), F.greatest(F.size(p) - 2, F.lit(1))), lambda i: F.xxhash64(F.slice(p, i, 3))),
-    )[0]
+    """``array<int>``: hashes of the character shingles at every offset, as if blanks stood around the line."""
+    blanks = F.lit(" " * (SHINGLE - 1))
+    found = F.regexp_extract_all(F.concat(blanks, line, blanks), F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.array_distinct(F.transform(found, lambda x: F.hash(x)))
+
+
+def bucket_keys(line: Column) -> Column:
+    """``array<long>``: hashes of the longest runs of two words.
+
+    Text without blanks, as in some scripts and in links, is cut at every
+    character into pieces that overlap and count as words.
+    """
+    spread = F.when(line.rlike(r"\S{17}"), F.regexp_replace(line, r"(\S)(?=(\S{4})\S{12})", "$1$2 ")).otherwise(line)
+
+    def key(x: Column) -> Column:
+        # The top bits fall with the length, so the longest come first.
+        return F.shiftrightunsigned(F.xxhash64(x), 6) - F.least(F.length(x), F.lit(31)).cast("long") * F.lit(1 << 58)
+
+    def keys(words: Column) -> Column:
+        runs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: key(F.concat_ws(" ", a, b)))
+        return F.when(F.size(words) < FEW_WORDS, F.concat(runs, F.transform(words, key))).otherwise(F.slice(F.sort_array(F.array_distinct(runs)), 1, KEYS))
+
+    return F.transform(F.array(F.split(spread, r"\s+")), keys)[0]
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -41,11 +60,6 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", plain(F.col("line")).alias("line")).where("line != ''")
 
 
-def similar(a: Column, b: Column) -> Column:
-    shared = F.size(F.array_intersect(a, b))
-    return shared * 100 >= (F.size(a) + F.size(b) - shared) * SIMILAR
-
-
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, group_id, kept`` of every line that has an equal or similar one.
 
@@ -54,36 +68,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     without an id loses no line and takes none from others.
     """
     lines = document_lines(docs.where(F.col("doc_id").isNotNull()))
-    keys = [f"key_{i}" for i in range(KEYS)]
-    signed = stored(
-        lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_hash"), F.sort_array(F.array_distinct(shingles(F.col("line")))).alias("all"))
-        .select("doc_id", "line_no", "line_hash", F.size("all").alias("n"), *[F.get("all", F.lit(i)).alias(k) for i, k in enumerate(keys)]),
-        "line-signatures")
-    # Lines of one hash have the same keys, so their minimum is any of them.
-    same = signed.groupBy("line_hash").agg(F.count("*").alias("rows"), F.min("n").alias("n"), *[F.min(k).alias(k) for k in keys])
-
-    members = same.select(F.col("line_hash").alias("id"), "n", F.explode(F.array(*keys)).alias("key")).where("key is not null")
-    centres = members.groupBy("key").agg(
-        F.min("id").alias("centre"), F.max("id").alias("last"), F.min_by("n", "id").alias("centre_n")).where("centre != last")
-    pairs = stored(
-        members.join(centres, "key")
-        # Sets of too different sizes cannot be similar enough.
-        .where(f"id != centre and 100 * least(n, centre_n) >= {SIMILAR} * greatest(n, centre_n)")
-        .select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(),
-        "line-pairs")
-
-    wanted = ship_if_small(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    placed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_hash"))
+    same = stored(
+        lines.groupBy(F.xxhash64("line").alias("line_hash")).agg(F.count("*").alias("rows"), F.first("line").alias("line"))
+        .select("line_hash", "rows", "line", bucket_keys(F.col("line")).alias("keys")),
+        "distinct-lines")
+
+    members = same.select(F.col("line_hash").alias("id"), F.explode(F.array_distinct("keys")).alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1").select("bucket")
+    members = stored(members.join(shared, "bucket"), "line-buckets")
+    wanted = ship_if_small(members.select("id").distinct())
     sets = stored(
-        lines.withColumn("id", F.xxhash64("line")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
-        .select("id", F.array_distinct(shingles(F.col("line"))).alias("hashes")),
+        same.select(F.col("line_hash").alias("id"), "line").join(wanted, "id", "left_semi")
+        .select("id", shingles(F.col("line")).alias("hashes")).withColumn("n", F.size("hashes")),
         "line-sets")
-    left, right = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
-    links = pairs.join(left, "a").join(right, "b").where(similar(F.col("set_a"), F.col("set_b"))).select("a", "b")
+    links = find_links(members.join(sets.select("id", "n"), "id"), sets)
     group = connected_components(links).select(F.col("id").alias("line_hash"), F.col("component").alias("group_id"))
 
     groups = same.where("rows > 1").select("line_hash").union(group.select("line_hash")).distinct()
     groups = groups.join(group, "line_hash", "left").withColumn("group_id", F.coalesce("group_id", "line_hash"))
-    repeated = stored(signed.select("doc_id", "line_no", "line_hash").join(groups, "line_hash").drop("line_hash"), "repeated-lines")
+    repeated = stored(placed.join(groups, "line_hash").drop("line_hash"), "repeated-lines")
     place = F.struct("doc_id", "line_no")
     heads = repeated.groupBy("group_id").agg(F.min(place).alias("head"))
     return repeated.join(heads, "group_id").select("doc_id", "line_no", "group_id", (place == F.col("head")).alias("kept"))
