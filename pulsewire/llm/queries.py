@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pulsewire.catalog import read_table
 from pulsewire.llm import (
-    byte_bpe, decontamination, html_text, language_id, line_dedup, lm_scoring, near_dedup,
-    substring_dedup, token_shards, topk_search,
+    byte_bpe, decontamination, html_text, language_id, line_dedup, lm_scoring, manifest, near_dedup,
+    substring_dedup, token_shards, topk_search, vector_codes,
 )
 from pulsewire.llm.arrow_batches import bound_batches
 from pulsewire.session import run_folder
@@ -108,3 +108,30 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = lm_scoring.score_texts(docs, docs.where(~held_out(F.col("doc_id"), 7)))
     return found.select("doc_id", held_out(F.col("doc_id"), 7).alias("held_out"), *found.columns[1:])
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-part code of every embedding, with its error, that of its label, and a digest of the codebooks."""
+    bound_batches(spark)
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    codes, books = vector_codes.encode_vectors(vectors)
+    found = vector_codes.with_label_error(codes)
+    return found.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against rows of which a seventh was tampered with.
+
+    Tampering adds 1 to ``n_chars``, so only those rows with a count must fail.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [F.col("n_chars") + 1 if i == 3 else field for i, field in enumerate(fields)]
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False)) & F.col("n_chars").isNotNull()
+    leaves = docs.select("doc_id", "lang", manifest.row_digest(*fields).alias("leaf"),
+                         F.when(tampered, manifest.row_digest(*changed)).alias("changed"))
+    built = manifest.build_manifest(leaves, group="lang", order="doc_id", leaf="leaf")
+    folded = manifest.fold(F.coalesce("row.changed", "row.leaf"), F.col("path"))
+    return built.select(
+        "row.doc_id", "row.leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
