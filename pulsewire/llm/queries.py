@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulsewire.catalog import read_table
 from pulsewire.llm import (
     byte_bpe, decontamination, html_text, language_id, line_dedup, lm_scoring, manifest, near_dedup,
-    substring_dedup, token_shards, topk_search, vector_codes,
+    personal_data, substring_dedup, token_shards, topk_search, vector_codes,
 )
 from pulsewire.llm.arrow_batches import bound_batches
 from pulsewire.session import run_folder
@@ -135,3 +135,25 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return built.select(
         "row.doc_id", "row.leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans with what the tagger adds."""
+    bound_batches(spark)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    tagger = personal_data.train_tagger(personal_data.labelled_passages(docs, "text"))
+    found = docs.select("doc_id", personal_data.find_personal_data(F.col("text"), tagger).alias("found"))
+    order = F.create_map(*[F.lit(x) for i, kind in enumerate(personal_data.KINDS) for x in (kind, i)])
+
+    def listed(spans: Column) -> Column:
+        placed = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], order[s["kind"]], s["end"], s["kind"].alias("kind"))))
+        return F.array_join(F.transform(placed, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found.known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *[count(kind) for kind in personal_data.KINDS],
+        F.sha2(listed(F.col("found.known")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.concat("found.known", "found.added")).alias("spans"),
+    )
