@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 import re
 from bisect import bisect_right
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -207,8 +208,8 @@ def passage_of(text: str | None, around: int = 60) -> tuple[str, list[Span]] | N
     return text[begin:end], [(k, max(s, begin) - begin, min(e, end) - begin) for k, s, e in spans if s < end and e > begin]
 
 
-def labelled_passages(texts: DataFrame, column: str, count: int = PASSAGES) -> list[tuple[str, list[Span]]]:
-    """At most ``count`` passages of all texts with a digit or at sign, chosen by hash, with the patterns' spans."""
+def labelled_passages(texts: DataFrame, column: str, count: int = PASSAGES) -> DataFrame:
+    """``text, spans``: at most ``count`` passages of all texts with a digit or at sign, chosen by hash, with the patterns' spans."""
 
     @F.arrow_udf(f"struct<text:string,spans:{SPANS}>")
     def pick(values: pa.Array) -> pa.Array:
@@ -218,8 +219,7 @@ def labelled_passages(texts: DataFrame, column: str, count: int = PASSAGES) -> l
         return pa.array(rows, pa.struct([("text", pa.string()), ("spans", pa.list_(kind))]))
 
     passages = texts.select(pick(F.col(column)).alias("p")).select("p.text", "p.spans").where(F.col("text").isNotNull())
-    chosen = passages.orderBy(F.xxhash64("text"), "text").limit(count).collect()
-    return [(r.text, [(s.kind, s.start, s.end) for s in r.spans]) for r in chosen]
+    return passages.orderBy(F.xxhash64("text"), "text").limit(count)
 
 
 def written_anew(kind: str, value: str, rng: random.Random) -> str:
@@ -279,3 +279,18 @@ def train_tagger(passages: list[tuple[str, list[Span]]], steps: int = 300, seed:
                 row[i] -= 1
     tagger.fit(codes, labels, steps=steps, seed=seed)
     return tagger
+
+
+def learn_from_texts(texts: DataFrame, column: str, count: int = PASSAGES) -> SpanTagger:
+    """A tagger that learned, in one task, from at most ``count`` passages of ``texts``."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        tagger = train_tagger([(r["text"], [(s["kind"], s["start"], s["end"]) for s in r["spans"]]) for r in rows])
+        yield pa.record_batch({"name": pa.array(list(tagger.weights)), "weights": pa.array([w.tobytes() for w in tagger.weights.values()])})
+
+    learned = labelled_passages(texts, column, count).coalesce(1).mapInArrow(learn, "name string, weights binary").collect()
+    tagger = train_tagger([])
+    for row in learned:
+        tagger.weights[row.name] = np.frombuffer(row.weights, np.float32).reshape(tagger.weights[row.name].shape)
+    return tagger

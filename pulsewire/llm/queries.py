@@ -141,7 +141,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of what patterns find, and all spans with what the tagger adds."""
     bound_batches(spark)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    tagger = personal_data.train_tagger(personal_data.labelled_passages(docs, "text"))
+    tagger = personal_data.learn_from_texts(docs, "text")
     found = docs.select("doc_id", personal_data.find_personal_data(F.col("text"), tagger).alias("found"))
     order = F.create_map(*[F.lit(x) for i, kind in enumerate(personal_data.KINDS) for x in (kind, i)])
 

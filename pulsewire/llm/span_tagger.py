@@ -51,13 +51,14 @@ class SpanTagger:
     def emissions(self, codes: np.ndarray, trace: list | None = None) -> np.ndarray:
         """Score of every label: (character, window, label). ``trace`` receives what the gradient needs."""
         w, size, (count, length) = self.weights, self.hidden, codes.shape
-        both = np.stack([codes, codes[:, ::-1]])
-        side = np.arange(2)[:, None]
+        # Rows of the input table: those of the second LSTM, which reads from the end, follow the first one's.
+        rows = np.stack([codes.T, codes.T[::-1] + np.intp(CODES)], axis=1)
+        inputs = w["inputs"].reshape(2 * CODES, 4 * size)
         hidden = cell = np.zeros((2, count, size), w["bias"].dtype)
         states = np.empty((length, 2, count, size), w["bias"].dtype)
         for t in range(length):
             gates = np.matmul(hidden, w["recurrent"])
-            gates += w["inputs"][side, both[:, :, t]]
+            gates += inputs.take(rows[t], axis=0)
             gates[..., :3 * size] *= 0.5
             np.tanh(gates, out=gates)
             gates[..., :3 * size] *= 0.5
@@ -78,16 +79,14 @@ class SpanTagger:
         """The best sequence of labels for each window: (window, character)."""
         length, count, labels = scores.shape
         moves = np.where(self.allowed > 0, self.weights["moves"], -1e9).astype(scores.dtype)
-        best = scores[0] + np.where(self.first > 0, 0, -1e9).astype(scores.dtype)
-        came = np.empty((length, count, labels), np.uint8)
+        best = scores.transpose(0, 2, 1).copy()
+        best[0][self.first == 0] -= 1e9
         for t in range(1, length):
-            ways = best[:, None, :] + moves.T
-            came[t] = ways.argmax(axis=2)
-            best = ways.max(axis=2) + scores[t]
+            best[t] += (best[t - 1][:, None, :] + moves[:, :, None]).max(axis=0)
         path = np.empty((count, length), np.uint8)
-        path[:, -1] = best.argmax(axis=1)
+        path[:, -1] = best[-1].argmax(axis=0)
         for t in range(length - 1, 0, -1):
-            path[:, t - 1] = came[t, np.arange(count), path[:, t]]
+            path[:, t - 1] = (best[t - 1] + moves[:, path[:, t]]).argmax(axis=0)
         return path
 
     def gradient(self, codes: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:

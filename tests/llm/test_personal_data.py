@@ -118,7 +118,6 @@ def test_odd_rows(spark, tagger):
     found = df.withColumn("found", P.find_personal_data(F.col("text"), tagger)).orderBy("doc_id").collect()
     assert [[tuple(s) for s in r.found.known] for r in found] == [[], [], [("email", 9, 22)], [("email", 9, 22)], [("ip", 100001, 100009)]]
     assert df.where("false").select(P.find_personal_data(F.col("text"), tagger)).collect() == []
-    assert P.labelled_passages(df.where("false"), "text") == []
-    assert len(P.labelled_passages(df, "text")) == 3
-    silent = P.train_tagger([])
+    assert P.labelled_passages(df, "text").count() == 3
+    silent = P.learn_from_texts(df.where("false"), "text")
     assert P.Finder(silent).find(["(504) 555-2652"]) == [([], [])]
