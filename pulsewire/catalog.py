@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsewire.session import is_folder
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -18,3 +20,11 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``base``; filters and projections prune the scan."""
     return spark.read.parquet(table_path(base, name))
+
+
+def stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Table ``name`` as a stream of its files, which may grow."""
+    path = table_path(base, name)
+    rows = spark.readStream.schema(read_table(spark, base, name).schema)
+    # A stream reads folders, so a single file is picked by its name.
+    return rows.parquet(path) if is_folder(spark, path) else rows.option("pathGlobFilter", f"{name}.parquet").parquet(base)

@@ -9,6 +9,8 @@ instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,10 +78,17 @@ POST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}\z"
 POST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
 # Seconds since 1970 up to which a time fits a timestamp of microseconds; later ones are NULL.
 LARGEST_EPOCH = 9_223_372_036_854
+# Name of a member that no sender uses; it marks the end of a payload while it is parsed.
+_END = "pulsewire_end_of_payload"
 # Invoice date as sent: ``2025-12-01 01:19:00``, a UTC wall time.
 INVOICE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
+def schema_of(ddl: str) -> T.StructType:
+    """The schema that ``name type, ...`` describes."""
+    return T.StructType.fromDDL(ddl)
+
+
 def decode(value: Column | str = "value") -> Column:
     """The payload bytes as a UTF-8 string."""
     c = F.col(value) if isinstance(value, str) else value
@@ -88,7 +97,7 @@ def decode(value: Column | str = "value") -> Column:
 
 def is_json_object(payload: Column) -> Column:
     """True when the payload text is a JSON object (possibly empty); bare NaN members are allowed."""
-    return _single(payload, "map<string,string>").isNotNull()
+    return _single(payload, "map<string,string>", lambda members: members).isNotNull()
 
 
 def _mark_quoted_words(payload: Column) -> Column:
@@ -104,15 +113,23 @@ def _bare_number_word(c: Column) -> Column:
     return F.regexp_replace(c, r'^(?:"([+-]?Infinity|NaN)"|\x01("(?:[+-]?Infinity|NaN)"))\z', "$1$2")
 
 
-def _single(payload: Column, element: str) -> Column:
-    # Read as the only element of an array: text after the object then makes the payload invalid.
-    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<{element}>")
-    return F.transform(F.array(elements), lambda a: F.when(F.size(a) == 1, a[0]))[0]
+def _single(payload: Column, element: str, object_of: Callable[[Column], Column]) -> Column:
+    # Read as the first of two elements of an array, of which the second one says where the payload ends:
+    # text after the object, further objects or a bracket then make the payload invalid.
+    text = F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":"1"}}]'))
+    elements = F.from_json(text, f"array<{element}>", {"allowSingleQuotes": "false"})
+
+    def only_object(a: Column) -> Column:
+        complete = (F.size(a) == 2) & (F.get(a, F.lit(1))[_END] == "1") & a[0].isNotNull()
+        return F.when(complete, object_of(a[0]))
+
+    return F.transform(F.array(elements), only_object)[0]
 
 
 def parse_json(payload: Column, schema: T.StructType) -> Column:
     """Parse with an explicit schema; NULL if the payload is not one JSON object and nothing else."""
-    return _single(payload, schema.simpleString())
+    with_end = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    return _single(payload, with_end.simpleString(), lambda o: F.struct(*[o[name].alias(name) for name in schema.names]))
 
 
 def parsed_fields(df: DataFrame, keep: tuple[str, ...], payload: Column, schema: T.StructType) -> DataFrame:
@@ -178,15 +195,15 @@ def parse_orders(messages: DataFrame, keep: tuple[str, ...] = ("partition", "off
     )
 
 
-def parse_feed(lines: DataFrame) -> DataFrame:
-    """Parse captured feed envelopes into typed post rows.
+def parse_feed(lines: DataFrame, keep: tuple[str, ...] = ("received_at",)) -> DataFrame:
+    """Parse captured feed envelopes into typed post rows, beside the ``keep`` columns.
 
     Keep-alive (empty) lines, error objects without ``data`` and unparseable
     lines give no row; replayed lines give a row each.
     """
-    e = parsed_fields(lines, ("received_at",), F.col("line"), FEED_SCHEMA)
+    e = parsed_fields(lines, keep, F.col("line"), FEED_SCHEMA)
     return e.where(F.col("data").isNotNull()).select(
-        "received_at",
+        *keep,
         F.col("data.id").alias("id"),
         F.try_to_timestamp(F.col("data.created_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")).alias("created_at"),
         F.col("data.lang").alias("lang"),

@@ -14,6 +14,10 @@ from pulsewire.catalog import read_table
 from pulsewire.functions.numbers import round_half_even_ratio
 from pulsewire.sources.files import read_csv_typed
 
+ACCOUNT_SCHEMA = (
+    "age bigint, job string, marital string, education string, credit_default string, balance bigint, housing string, "
+    "loan string, contact string, day int, month string, duration bigint, campaign bigint, pdays bigint, previous bigint, poutcome string"
+)
 # Baseline the dashboard compares against: KPI deltas are value minus this.
 KPI_BASELINE = 10
 
@@ -92,6 +96,18 @@ def segment_kpi_report_csv(spark: SparkSession, path: str) -> DataFrame:
     return segment_kpis_of(read_csv_typed(spark, path))
 
 
+def load_accounts_csv(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Load CSV files of accounts, found by their header names, into the typed table ``<folder>/accounts``.
+
+    The dashboard report over that table goes to ``<folder>/segment_kpis``. Both replace what an earlier load
+    left there. Returns the accounts.
+    """
+    read_csv_typed(spark, path, ACCOUNT_SCHEMA).write.mode("overwrite").parquet(f"{folder}/accounts")
+    accounts = spark.read.parquet(f"{folder}/accounts")
+    segment_kpis_of(accounts).write.mode("overwrite").parquet(f"{folder}/segment_kpis")
+    return accounts
+
+
 def segment_cube(spark: SparkSession, base: str) -> DataFrame:
     """Counts and means for every combination of job, marital status and education, with subtotals.
 

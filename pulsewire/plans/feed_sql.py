@@ -4,7 +4,7 @@ Used by the tests to check the Spark jobs; written independently of them.
 """
 
 FEED_PARSED_SQL = r"""
-SELECT received_at, id, created_at, lang, text, edits, rule_ids, first_edit_id FROM (
+SELECT received_at, id, created_at, lang, text, edits, rule_ids, first_edit_id, line FROM (
 SELECT timezone('UTC', received_at) AS received_at,
        json_extract_string(j, '$.data.id') AS id,
        try_strptime(json_extract_string(j, '$.data.created_at'), '%Y-%m-%dT%H:%M:%S.%gZ') AS created_at,
@@ -15,8 +15,8 @@ SELECT timezone('UTC', received_at) AS received_at,
        CASE WHEN json_type(j, '$.matching_rules') = 'ARRAY'
             THEN json_extract_string(j, '$.matching_rules[*].id') END AS rule_ids,
        json_extract_string(j, '$.data.edit_history_tweet_ids[0]') AS first_edit_id,
-       json_type(j, '$.data') AS data_type
-FROM (SELECT received_at, CASE WHEN try(json_type(line)) = 'OBJECT' THEN line END AS j FROM feed_capture) f
+       json_type(j, '$.data') AS data_type, line
+FROM (SELECT received_at, CASE WHEN try(json_type(line)) = 'OBJECT' THEN line END AS j, line FROM feed_capture) f
 ) x WHERE data_type = 'OBJECT'
 """
 

@@ -25,11 +25,11 @@ ORDERS_PARSE_SQL = (
     + ', "timestamp" FROM p'
 )
 
-_DEC = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'"
+NUMBER_PATTERN = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'"
 
 
 def _amount(c: str) -> str:
-    num = f"CASE WHEN regexp_full_match(trim({c}), {_DEC}) THEN CAST(trim({c}) AS DECIMAL(20,6)) END"
+    num = f"CASE WHEN regexp_full_match(trim({c}), {NUMBER_PATTERN}) THEN CAST(trim({c}) AS DECIMAL(20,6)) END"
     return f"(CASE WHEN ({num}) < 0 THEN CAST(0 AS DECIMAL(20,6)) ELSE ({num}) END)"
 
 
@@ -67,8 +67,8 @@ ORDER_LINE_QUARANTINE_SQL = f"""
 SELECT "partition", "offset",
   CASE WHEN value IS NULL OR coalesce(try(json_type(decode(value))), '') <> 'OBJECT' THEN 'no_payload'
        WHEN "CustomerID" IS NULL THEN 'no_customer'
-       WHEN NOT coalesce(regexp_full_match(trim("Price"), {_DEC}), false) THEN 'bad_price'
-       WHEN NOT coalesce(regexp_full_match(trim("Quantity"), {_DEC}), false) THEN 'bad_quantity'
+       WHEN NOT coalesce(regexp_full_match(trim("Price"), {NUMBER_PATTERN}), false) THEN 'bad_price'
+       WHEN NOT coalesce(regexp_full_match(trim("Quantity"), {NUMBER_PATTERN}), false) THEN 'bad_quantity'
        WHEN NOT coalesce(regexp_full_match("InvoiceDate", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}'), false) THEN 'bad_date'
        ELSE 'ok' END AS status
 FROM (SELECT p.*, t.value FROM ({ORDERS_PARSE_SQL}) p JOIN order_topic t USING ("partition", "offset")) x
@@ -177,7 +177,7 @@ FROM (SELECT * FROM post_topic UNION ALL SELECT * FROM order_topic) t
 ORDER_RETURNS_BY_PRODUCT_SQL = f"""
 WITH p AS (
   SELECT "Invoice", "StockCode",
-         CASE WHEN regexp_full_match(trim("Quantity"), {_DEC}) THEN CAST(trim("Quantity") AS DECIMAL(20,6)) END AS q,
+         CASE WHEN regexp_full_match(trim("Quantity"), {NUMBER_PATTERN}) THEN CAST(trim("Quantity") AS DECIMAL(20,6)) END AS q,
          {_amount('"Price"')} AS price
   FROM ({ORDERS_PARSE_SQL}) x
   WHERE "CustomerID" IS NOT NULL AND starts_with("Invoice", 'C') AND "StockCode" IS NOT NULL),

@@ -30,7 +30,7 @@ def _steps(text: str) -> list[tuple[str, str]]:
             ("s9_tokens", s9), ("s10_kept", s10), ("s11_joined", s11)]
 
 
-def _clean_tokens(text: str) -> str:
+def clean_tokens(text: str) -> str:
     return f"CASE WHEN {text} IS NOT NULL THEN {_steps(text)[9][1]} END"
 
 
@@ -91,13 +91,13 @@ FROM (SELECT *, CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN decode(v
 
 POSTS_PARSE_SQL = f"""SELECT "partition", "offset", tweet_created, text FROM ({POSTS_PARSED_SQL}) p"""
 
-_SCORED_MESSAGES = score(
-    f"SELECT row_number() OVER () AS rid, tweet_created, text, airline, {_clean_tokens('text')} AS toks "
+SCORED_MESSAGES_SQL = score(
+    f"SELECT row_number() OVER () AS rid, tweet_created, text, airline, {clean_tokens('text')} AS toks "
     f"FROM ({POSTS_PARSED_SQL}) p", "toks")
 
 # Every post message scored, as the scored-posts table holds it.
 SENTIMENT_STREAM_SQL = f"""
-SELECT tweet_created, text, CAST(polarity AS FLOAT) AS polarity FROM ({_SCORED_MESSAGES}) s
+SELECT tweet_created, text, CAST(polarity AS FLOAT) AS polarity FROM ({SCORED_MESSAGES_SQL}) s
 """
 
 POLARITY_TIMELINE_SQL = f"""
@@ -113,12 +113,12 @@ ORDER BY tweet_created DESC NULLS LAST, text ASC NULLS LAST, polarity ASC NULLS
 HOURLY_POLARITY_SQL = f"""
 SELECT date_trunc('hour', tweet_created) AS hour, count(*) AS posts, count(polarity) AS scored,
        avg(polarity) AS mean_polarity, count(*) FILTER (WHERE polarity < 0) AS negative
-FROM ({_SCORED_MESSAGES}) s WHERE tweet_created IS NOT NULL GROUP BY ALL
+FROM ({SCORED_MESSAGES_SQL}) s WHERE tweet_created IS NOT NULL GROUP BY ALL
 """
 
 POLARITY_BY_AIRLINE_STREAM_SQL = f"""
 SELECT airline, count(*) AS posts, count(polarity) AS scored, avg(polarity) AS mean_polarity
-FROM ({_SCORED_MESSAGES}) s GROUP BY ALL
+FROM ({SCORED_MESSAGES_SQL}) s GROUP BY ALL
 """
 
 POST_MESSAGE_QUARANTINE_SQL = f"""
@@ -151,7 +151,7 @@ FROM w GROUP BY ALL
 # ---------------------------------------------------------------- archive
 
 _ARCHIVE_SCORED = score(
-    f"SELECT row_number() OVER () AS rid, *, {_clean_tokens('text')} AS toks FROM post_archive", "toks")
+    f"SELECT row_number() OVER () AS rid, *, {clean_tokens('text')} AS toks FROM post_archive", "toks")
 
 POST_POLARITY_SQL = f"SELECT tweet_id, text, polarity FROM ({_ARCHIVE_SCORED}) s"
 
@@ -181,7 +181,7 @@ FROM d LEFT JOIN s ON d.tweet_id IS NOT DISTINCT FROM s.tweet_id AND d.text IS N
 """
 
 WORD_COUNT_CLEAN_SQL = f"""
-SELECT word, count(*) AS count FROM (SELECT unnest({_clean_tokens('text')}) AS word FROM post_archive) w GROUP BY word
+SELECT word, count(*) AS count FROM (SELECT unnest({clean_tokens('text')}) AS word FROM post_archive) w GROUP BY word
 """
 
 HASHTAG_COUNTS_SQL = f"""

@@ -397,3 +397,20 @@ def test_a_topic_of_many_files_is_read_in_batches_without_a_shuffle(spark, tmp_p
     log = read_batches(spark, str(tmp_path / "log"), J.INVOICE_SCHEMA)
     assert log.select(BATCH_COLUMN).distinct().count() > 1
     assert {r.total_amount for r in latest_per_key(log, ["Invoice"], ["total_amount"]).collect()} == {20.0}
+
+
+@pytest.mark.parametrize("payload", [
+    '{"text":"b"}] junk', '{"text":"b"}]', '{"text":"b"},{"text":"c"}', "{'text':'q'}", '{"text":"b"} x', '{"text":"b"}{}', '[{"text":"b"}]',
+    '{"text":"b"', "", "null", '{"text":"b"},', '{"text":"b"}] [{}', None,
+])
+def test_a_payload_that_is_not_one_object_has_no_fields(spark, payload):
+    row = spark.createDataFrame([(payload,)], "p string").select(
+        M.parse_json(F.col("p"), M.POST_MESSAGE_SCHEMA).alias("m"), M.is_json_object(F.col("p")).alias("o")).first()
+    assert row.m is None and row.o is False
+
+
+@pytest.mark.parametrize("payload,text", [('{"text":"it\'s] }, {"}', "it's] }, {"), (' {"text" : null, "x": [1]}\n', None), ("{}", None)])
+def test_one_object_is_read_whatever_it_holds(spark, payload, text):
+    row = spark.createDataFrame([(payload,)], "p string").select(
+        M.parse_json(F.col("p"), M.POST_MESSAGE_SCHEMA).alias("m"), M.is_json_object(F.col("p")).alias("o")).first()
+    assert row.m is not None and row.m.text == text and row.o is True

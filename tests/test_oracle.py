@@ -10,8 +10,8 @@ import os
 import pytest
 
 from compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
-from pulsewire.plans import (accounts, accounts_sql, corpus, feed, feed_sql, orders, orders_sql, posts,
-                             posts_sql, publish, streams)
+from pulsewire.plans import (accounts, accounts_sql, corpus, customers, customers_sql, feed, feed_sql, live, live_sql, orders,
+                             orders_sql, posts, posts_sql, publish, streams)
 
 BATCH = {
     "posts_parse": (posts.posts_parse, posts_sql.POSTS_PARSE_SQL),
@@ -48,6 +48,8 @@ BATCH = {
     "order_lateness_report": (orders.order_lateness_report, orders_sql.ORDER_LATENESS_REPORT_SQL),
     "product_pairs": (orders.product_pairs, orders_sql.PRODUCT_PAIRS_SQL),
     "order_returns_by_product": (orders.order_returns_by_product, orders_sql.ORDER_RETURNS_BY_PRODUCT_SQL),
+    "refund_matches": (customers.refund_matches, customers_sql.REFUND_MATCHES_SQL),
+    "customer_cohort_retention": (customers.customer_cohort_retention, customers_sql.CUSTOMER_COHORT_RETENTION_SQL),
     "segment_values": (accounts.segment_values, accounts_sql.SEGMENT_VALUES_SQL),
     "segment_rows": (accounts.segment_rows, accounts_sql.SEGMENT_ROWS_SQL),
     "square_numbers": (accounts.square_numbers, accounts_sql.SQUARE_NUMBERS_SQL),
@@ -70,6 +72,9 @@ STREAMS = {
     "hashtag_windows": (streams.hashtag_windows, posts_sql.HASHTAG_WINDOWS_SQL),
     "invoice_totals_stream": (streams.invoice_totals_stream, orders_sql.INVOICE_TOTALS_SQL),
     "topic_to_landing": (streams.topic_to_landing, orders_sql.TOPIC_TO_LANDING_SQL),
+    "live_feed_scored": (live.live_feed_scored, live_sql.LIVE_FEED_SCORED_SQL),
+    "negative_spike_alerts": (live.negative_spike_alerts, live_sql.NEGATIVE_SPIKE_ALERTS_SQL),
+    "posts_end_to_end": (live.posts_end_to_end, live_sql.POSTS_END_TO_END_SQL),
     "word_count_stream": (streams.word_count_stream, accounts_sql.WORD_COUNT_SQL),
 }
 
