@@ -231,3 +231,14 @@ SELECT CAST(tweet_created AS DATE) AS day, count(*) AS posts, count(*) FILTER (W
        max(lag) AS max_lag_seconds, count(*) FILTER (WHERE lag < 0) AS negative_lag_posts
 FROM l GROUP BY ALL
 """
+
+LEXICON_FROM_LABELS_SQL = f"""
+WITH w AS (SELECT DISTINCT tweet_id, airline_sentiment AS label, unnest({clean_tokens('text')}) AS word
+           FROM post_archive WHERE airline_sentiment IN ('positive', 'negative')),
+t AS (SELECT count(DISTINCT tweet_id) FILTER (WHERE airline_sentiment = 'positive') AS tp,
+             count(DISTINCT tweet_id) FILTER (WHERE airline_sentiment = 'negative') AS tn FROM post_archive),
+c AS (SELECT word, count(*) FILTER (WHERE label = 'positive') AS p, count(*) FILTER (WHERE label = 'negative') AS n FROM w GROUP BY word),
+r AS (SELECT word, p, n, p * tn - n * tp AS d, p * tn + n * tp AS s FROM c, t WHERE p + n >= 10 AND tp > 0 AND tn > 0)
+SELECT word, CAST(sign(d) * ((200 * abs(d) + s) // (2 * s)) AS INTEGER) AS score, p AS positive_posts, n AS negative_posts, l.score AS known_score
+FROM r LEFT JOIN lexicon l USING (word) WHERE coalesce(l.kind, 'word') = 'word'
+"""

@@ -10,8 +10,8 @@ import os
 import pytest
 
 from compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
-from pulsewire.plans import (accounts, accounts_sql, corpus, customers, customers_sql, feed, feed_sql, live, live_sql, orders,
-                             orders_sql, posts, posts_sql, publish, streams)
+from pulsewire.plans import (accounts, accounts_sql, corpus, customers, customers_sql, feed, feed_sql, lexicon, live, live_sql,
+                             orders, orders_sql, posts, posts_sql, publish, streams)
 
 BATCH = {
     "posts_parse": (posts.posts_parse, posts_sql.POSTS_PARSE_SQL),
@@ -32,6 +32,7 @@ BATCH = {
     "polarity_by_airline": (posts.polarity_by_airline, posts_sql.POLARITY_BY_AIRLINE_SQL),
     "sentiment_label_agreement": (posts.sentiment_label_agreement, posts_sql.SENTIMENT_LABEL_AGREEMENT_SQL),
     "top_negative_posts": (posts.top_negative_posts, posts_sql.TOP_NEGATIVE_POSTS_SQL),
+    "lexicon_from_labels": (lexicon.lexicon_from_labels, posts_sql.LEXICON_FROM_LABELS_SQL),
     "archive_to_topic": (publish.archive_to_topic, posts_sql.ARCHIVE_TO_TOPIC_SQL),
     "orders_parse": (orders.orders_parse, orders_sql.ORDERS_PARSE_SQL),
     "orders_cleanse": (orders.orders_cleanse, orders_sql.ORDERS_CLEANSE_SQL),
