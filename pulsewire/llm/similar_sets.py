@@ -33,12 +33,17 @@ def find_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """
     left, right = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
     members = members.select("id", F.col("id").alias("component"), "n", "bucket", F.lit(0).cast("long").alias("rows"))
+    # How many members an id meets in all its buckets: the original of a large group of copies meets most.
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    met = members.select("id", "bucket").join(sizes, "bucket").groupBy("id").agg(F.sum("size").alias("met"))
+    members = cut_lineage(members.join(met, "id"))
     links, lanes = None, 1
     while True:
-        # At first one member leads all its buckets, so large groups are compared once; then each bucket has its own order.
-        place = F.xxhash64("id") if links is None else F.xxhash64("bucket", "id")
+        # At first the member that meets most others leads all its buckets, so large groups are compared once;
+        # then each bucket has its own order.
+        place = F.struct(-F.col("met"), F.xxhash64("id")) if links is None else F.xxhash64("bucket", "id")
         # Every member of a small bucket is a centre.
-        lane = F.when(F.lit(links is not None) & (F.col("rows") <= lanes), place).otherwise(F.pmod(place, F.lit(lanes)))
+        lane = F.lit(0) if links is None else F.when(F.col("rows") <= lanes, place).otherwise(F.pmod(place, F.lit(lanes)))
         centres = (
             members.groupBy("bucket", lane.alias("lane"))
             .agg(F.min_by(F.struct("id", "n", "component"), place).alias("centre"))
