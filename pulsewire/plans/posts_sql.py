@@ -137,7 +137,7 @@ FROM post_topic WHERE value IS NOT NULL GROUP BY value
 """
 
 _HASHTAGS = r"list_transform(regexp_extract_all(text, '#([A-Za-z0-9_]+)', 1), lambda h: lower(h))"
-_MENTIONS = r"list_transform(regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1), lambda h: lower(h))"
+MENTIONS_SQL = r"list_transform(regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1), lambda h: lower(h))"
 
 HASHTAG_WINDOWS_SQL = f"""
 WITH h AS (SELECT tweet_created, unnest({_HASHTAGS}) AS hashtag
@@ -191,7 +191,7 @@ FROM (SELECT tweet_id, unnest({_HASHTAGS}) AS hashtag FROM post_archive) h GROUP
 
 MENTION_COUNTS_SQL = f"""
 SELECT airline, handle, count(*) AS occurrences, count(DISTINCT tweet_id) AS posts
-FROM (SELECT airline, tweet_id, unnest({_MENTIONS}) AS handle FROM post_archive) h GROUP BY ALL
+FROM (SELECT airline, tweet_id, unnest({MENTIONS_SQL}) AS handle FROM post_archive) h GROUP BY ALL
 """
 
 NEGATIVE_REASON_COUNTS_SQL = r"""

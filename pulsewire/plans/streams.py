@@ -74,7 +74,8 @@ def stream_fan_out(spark: SparkSession, base: str) -> DataFrame:
     return t.unionByName(c)
 
 
-def _embedded_database(run: str) -> str:
+def embedded_database(run: str) -> str:
+    """URL of an in-memory database that only this Spark process can see, for local runs."""
     return f"jdbc:derby:memory:{run.rsplit('/', 1)[-1].replace('-', '_')};create=true"
 
 
@@ -86,7 +87,7 @@ def scored_posts_db_round_trip(spark: SparkSession, base: str, url: str | None =
     this Spark process can see (local runs).
     """
     run = run_folder(spark, "jdbc")
-    url = url or _embedded_database(run)
+    url = url or embedded_database(run)
     jdbc = {"url": url, "table": "scored_posts"}
     run_sentiment(spark, post_source(spark, base), _lexicon(spark, base), run, console=False, jdbc=jdbc)
     back = read_parallel(spark, url, "scored_posts", "tweet_created", partitions)
@@ -118,17 +119,21 @@ def current_totals(spark: SparkSession, changelog: str) -> DataFrame:
                           ["total_amount"])
 
 
+def invoice_table(spark: SparkSession, url: str, partitions: int = 4) -> DataFrame:
+    """The relational table of current invoice totals, read in parallel."""
+    totals = read_parallel(spark, url, "invoice_totals", "InvoiceDate", partitions)
+    return totals.select(*INVOICE_KEYS, "total_amount")
+
+
 def invoice_totals_stream(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
-    """The whole invoice job over the orders topic; returns the table of current totals it upserts.
+    """The whole invoice job over the orders topic; returns the current total of every invoice.
 
-    Without a ``url`` an embedded in-memory Derby database is used, which only
-    this Spark process can see (local runs).
+    With a ``url``, the job also upserts the totals into that database, and they are read from there.
     """
-    url = url or _embedded_database(run_folder(spark, "invoice-totals"))
-    run, changelog = invoice_changelog_table(spark, base, jdbc={"url": url, "table": "invoice_totals"})
+    jdbc = {"url": url, "table": "invoice_totals"} if url else None
+    run, changelog = invoice_changelog_table(spark, base, jdbc=jdbc)
     J.start_invoice_console(spark, changelog, f"{run}/console-checkpoint", available_now=True).awaitTermination()
-    totals = spark.read.format("jdbc").option("url", url).option("dbtable", "invoice_totals").load()
-    return totals.select(*INVOICE_KEYS, "total_amount")
+    return invoice_table(spark, url) if url else current_totals(spark, changelog)
 
 
 def invoice_changelog(spark: SparkSession, base: str) -> DataFrame:

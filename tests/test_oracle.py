@@ -11,7 +11,7 @@ import pytest
 
 from compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
 from pulsewire.plans import (accounts, accounts_sql, corpus, customers, customers_sql, feed, feed_sql, lexicon, live, live_sql,
-                             orders, orders_sql, posts, posts_sql, publish, streams)
+                             orders, orders_sql, posts, posts_sql, products, products_sql, profiles, publish, streams)
 
 BATCH = {
     "posts_parse": (posts.posts_parse, posts_sql.POSTS_PARSE_SQL),
@@ -51,6 +51,8 @@ BATCH = {
     "order_returns_by_product": (orders.order_returns_by_product, orders_sql.ORDER_RETURNS_BY_PRODUCT_SQL),
     "refund_matches": (customers.refund_matches, customers_sql.REFUND_MATCHES_SQL),
     "customer_cohort_retention": (customers.customer_cohort_retention, customers_sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "product_price_history": (products.product_price_history, products_sql.PRODUCT_PRICE_HISTORY_SQL),
+    "csv_profile": (profiles.csv_profile, products_sql.CSV_PROFILE_SQL),
     "segment_values": (accounts.segment_values, accounts_sql.SEGMENT_VALUES_SQL),
     "segment_rows": (accounts.segment_rows, accounts_sql.SEGMENT_ROWS_SQL),
     "square_numbers": (accounts.square_numbers, accounts_sql.SQUARE_NUMBERS_SQL),
