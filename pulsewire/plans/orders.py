@@ -126,14 +126,15 @@ def product_revenue_top(spark: SparkSession, base: str, k: int = 20) -> DataFram
 def customer_rfm(spark: SparkSession, base: str) -> DataFrame:
     """Recency, frequency and monetary value per customer, for retail segmentation."""
     c = _cleansed(spark, base).where(F.col("CustomerID") != "")
-    sale = F.col("Cancelled") == "0"
-    last = F.max(F.when(sale, F.col("InvoiceDate")))
     ref = F.to_timestamp(F.lit(RFM_REFERENCE_TIME))
-    out = c.groupBy("CustomerID").agg(
-        last.alias("last_purchase"),
-        F.count_distinct(F.when(sale, F.col("Invoice"))).alias("frequency"),
-        F.coalesce(F.sum(F.when(sale, F.col("total_dec"))), F.lit(0)).cast("double").alias("monetary"),
-        F.count_distinct(F.when(~sale, F.col("Invoice"))).alias("cancelled_invoices"),
+    # One row per invoice first, so that counting invoices needs no distinct count.
+    invoices = c.groupBy("CustomerID", "Invoice", "Cancelled").agg(F.max("InvoiceDate").alias("last"), F.sum("total_dec").alias("spent"))
+    sale, named = F.col("Cancelled") == "0", F.col("Invoice").isNotNull()
+    out = invoices.groupBy("CustomerID").agg(
+        F.max(F.when(sale, F.col("last"))).alias("last_purchase"),
+        F.count_if(sale & named).alias("frequency"),
+        F.coalesce(F.sum(F.when(sale, F.col("spent"))), F.lit(0)).cast("double").alias("monetary"),
+        F.count_if(~sale & named).alias("cancelled_invoices"),
     )
     secs = F.unix_micros(ref) - F.unix_micros("last_purchase")
     recency = F.floor(secs / F.lit(86_400_000_000)).cast("int")
@@ -213,9 +214,14 @@ def distinct_customers_approx(spark: SparkSession, base: str, rsd: float = 0.01)
 
 
 def sale_baskets(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct (Invoice, StockCode) pairs of sale lines: the content of each basket."""
+    """Distinct (Invoice, StockCode) pairs of sale lines: the content of each basket.
+
+    They are stored in a run folder, as item-set searches read them several times.
+    """
     s = _sales(spark, base).where(F.col("StockCode").isNotNull())
-    return s.select("Invoice", "StockCode").distinct()
+    path = f"{run_folder(spark, 'baskets')}/baskets"
+    s.select("Invoice", "StockCode").distinct().write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def product_pairs(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
