@@ -35,6 +35,8 @@ from pulsewire.udfs import ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
+#: Rows of a lexicon that are brought together and shipped to every task, at most.
+LARGEST_LEXICON = 200_000
 NO_INTENSITY = 100
 CLAMP = 10_000
 NEGATED = -5
@@ -69,8 +71,11 @@ def load_lexicon(lexicon: DataFrame) -> Lexicon:
     """Bring the lexicon to the driver for shipping to tasks.
 
     A lexicon is a word list of fixed size, about a thousand rows, that does not grow with the posts.
+    One of more than ``LARGEST_LEXICON`` rows is refused.
     """
-    rows = lexicon_rows(lexicon).collect()
+    rows = lexicon_rows(lexicon).limit(LARGEST_LEXICON + 1).collect()
+    if len(rows) > LARGEST_LEXICON:
+        raise ValueError(f"the lexicon has more than {LARGEST_LEXICON} rows; is it a word list?")
     merged: dict[str, list] = {}
     for r in rows:
         m = merged.setdefault(r["word"], [None, None, False])

@@ -57,8 +57,9 @@ def sentiment_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def console_preview(spark: SparkSession, base: str) -> DataFrame:
-    """The post job with its console display; returns the rows the console sink received."""
+    """Both jobs with their console display, invoice totals at full width; returns the posts that the console received."""
     run = run_folder(spark, "console")
+    invoice_changelog_table(spark, base, console=True)
     run_sentiment(spark, post_source(spark, base), _lexicon(spark, base), run, console=True,
                   truncate=True, console_table=f"{run}/console")
     return scored_table(spark, f"{run}/console")

@@ -12,7 +12,6 @@ is a fresh local folder taken, once per session.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -87,8 +86,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/pulsewire-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    fs, folder = _file_system(spark, path)
+    fs.mkdirs(folder)
     return path
 
 

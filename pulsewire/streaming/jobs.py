@@ -298,11 +298,18 @@ def start_landing(spark: SparkSession, sources: list[Topic], folder: str, checkp
     """Land raw topics as Parquet partitioned by topic and UTC day of the broker timestamp.
 
     The file sink commits each batch's files to its metadata log, so readers of
-    ``folder`` see every message exactly once, across restarts.
+    ``folder`` see every message exactly once, across restarts. Either all or none of the
+    folder topics among the sources start at the latest offsets.
     """
-    streams = [s.read_stream(spark).select("topic", "partition", "offset", "timestamp", "value")
-               for s in sources]
-    rows = reduce(DataFrame.unionByName, streams).withColumn("day", F.to_date("timestamp"))
-    w = (rows.writeStream.format("parquet").outputMode("append").option("path", folder)
-         .partitionBy("topic", "day"))
-    return _start(w, checkpoint, every, available_now)
+    def start(keep: F.Column, once: bool) -> StreamingQuery:
+        streams = [s.read_stream(spark).select("topic", "partition", "offset", "timestamp", "value") for s in sources]
+        rows = reduce(DataFrame.unionByName, streams).where(keep).withColumn("day", F.to_date("timestamp"))
+        w = rows.writeStream.format("parquet").outputMode("append").option("path", folder).partitionBy("topic", "day")
+        return _start(w, checkpoint, every, once)
+
+    latest = {s.from_latest for s in sources if not s.servers}
+    if len(latest) > 1:
+        raise ValueError("folder topics that land together start all at the latest offsets, or none")
+    if latest == {True} and not path_exists(spark, f"{checkpoint}/offsets"):
+        start(F.lit(False), once=True).awaitTermination()  # what is there counts as seen
+    return start(F.lit(True), available_now)

@@ -165,7 +165,7 @@ def test_fan_out_gives_each_sink_every_row(spark):
 def test_hourly_windows_close_once_and_agree_with_batch(spark):
     base = data_dir("sf0.001")
     win = streams.hourly_polarity_stream(spark, base)
-    assert win.count() == win.select("hour").distinct().count()
+    assert 0 < win.count() == win.select("hour").distinct().count()
     batch = {r.hour: r.posts for r in posts.hourly_polarity(spark, base).collect()}
     assert all(r.posts <= batch[r.hour] for r in win.collect())
 
