@@ -55,14 +55,19 @@ def windows(rows: DataFrame, key: str, size: int = WINDOW, exact: bool = False)
     """
     templates = rows.select(key, "text", template(F.col("text")).alias("template")).where("template != ''")
     typed = F.col("template").rlike(PLACEHOLDER)
+    words = templates.select(
+        key, F.split("template", " +").alias("t"), F.when(typed, F.split(F.lower(stripped(F.col("text"))), " +")).alias("w"), typed.alias("typed"))
+    # Each word is hashed, and looked at for placeholders, once and not in every window that it is in.
     text = F.struct(
-        F.split("template", " +").alias("t"), F.when(typed, F.split(F.lower(stripped(F.col("text"))), " +")).alias("w"), typed.alias("typed"))
-    arrays = templates.select(F.col(key), F.array(text).alias("texts"))
+        "t", "w", "typed", F.transform("t", lambda word: F.xxhash64(word)).alias("h"),
+        F.when(F.col("typed"), F.transform("t", lambda word: word.contains("<") & word.rlike(PLACEHOLDER))).alias("p"))
+    arrays = words.select(F.col(key), F.array(text).alias("texts"))
 
     def window(x: Column, i: Column) -> Column:
-        part = F.slice(x["t"], i, size)
-        typed = x["typed"] & F.array_join(part, " ").rlike(PLACEHOLDER)
-        return F.struct(i.alias("place"), F.xxhash64(part).alias("window"), F.when(typed, F.slice(x["w"], i, size)).alias("words"), F.when(typed, part).alias("kinds"))
+        typed = x["typed"] & F.array_contains(F.slice(x["p"], i, size), True)
+        return F.struct(
+            i.alias("place"), F.xxhash64(F.slice(x["h"], i, size)).alias("window"),
+            F.when(typed, F.slice(x["w"], i, size)).alias("words"), F.when(typed, F.slice(x["t"], i, size)).alias("kinds"))
 
     def of(x: Column) -> Column:
         n = F.size(x["t"]) - size + 1
