@@ -67,14 +67,14 @@ def windows(rows: DataFrame, key: str, size: int = WINDOW, exact: bool = False)
         typed = x["typed"] & F.array_contains(F.slice(x["p"], i, size), True)
         return F.struct(
             i.alias("place"), F.xxhash64(F.slice(x["h"], i, size)).alias("window"),
-            F.when(typed, F.slice(x["w"], i, size)).alias("words"), F.when(typed, F.slice(x["t"], i, size)).alias("kinds"))
+            F.when(typed, F.slice(x["w"], i, size)).alias("words"), F.when(typed, F.slice(x["p"], i, size)).alias("open"))
 
     def of(x: Column) -> Column:
         n = F.size(x["t"]) - size + 1
         return F.when(n > 0, F.transform(F.sequence(F.lit(1), n), lambda i: window(x, i)))
 
     exploded = arrays.select(key, F.explode(F.transform("texts", of)[0]).alias("x")).select(key, "x.*")
-    slots = F.transform(F.filter(F.arrays_zip("words", "kinds"), lambda z: z["kinds"].rlike(PLACEHOLDER)), lambda z: z["words"])
+    slots = F.transform(F.filter(F.arrays_zip("words", "open"), lambda z: z["open"]), lambda z: z["words"])
     found = exploded.select(key, "place", "window", "words", slots.alias("slots"))
     few = F.col("slots").isNotNull() & (F.size("slots") > max(size - LITERALS, 0))
     if exact:
