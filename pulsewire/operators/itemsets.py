@@ -1,4 +1,4 @@
-"""Market-basket operators: top co-occurring item pairs and frequent itemsets.
+"""Market-basket operators: top co-occurring item pairs and closed frequent item sets.
 
 Baskets are given as distinct ``(basket, item)`` rows.
 """
@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# With a threshold of one basket every subset of a basket is frequent; beyond this
-# basket size the result (2^size sets) is refused rather than enumerated.
-MAX_ITEMS_AT_ONE_BASKET = 20
+from pulsewire.session import run_folder
+
+# Items whose presence in a basket one long holds.
+BITS = 63
 
 # Largest candidate set joined to the baskets by broadcast; beyond it a shuffle join is used.
 MAX_BROADCAST_CANDIDATES = 200_000
@@ -76,29 +78,70 @@ def top_pairs(baskets: DataFrame, basket: str, item: str, k: int, start_candidat
         counts.unpersist()
 
 
-def frequent_sets(baskets: DataFrame, basket: str, item: str, min_support: float) -> DataFrame:
-    """Every item set contained in at least ``min_support`` of the baskets (FP-growth).
+def closed_frequent_sets(baskets: DataFrame, basket: str, item: str, min_support: float) -> DataFrame:
+    """Every closed item set contained in at least ``min_support`` of the baskets.
 
-    Returns ``items`` (ascending binary order), ``freq`` and ``support``. The
-    support bound is turned into an exact minimum count, so sets exactly at the
-    threshold are kept.
-    """
-    from pyspark.ml.fpm import FPGrowth
+    A set is closed if any further item lowers the number of baskets that hold
+    it, so the result tells the count of every frequent set without listing the
+    subsets that add nothing; a single large basket is one set, not 2^size.
+
+    Sets grow level by level. Adding item ``j`` to a set gives a candidate, and
+    the items common to all its baskets, a bitwise AND of their bit sets, are its
+    closure. The closure is kept only if it has no new item before ``j``; so each
+    closed set is reached exactly once and none has to be looked up. Each level
+    is one aggregation, partly done before the shuffle. Only frequent items get a
+    bit: at most the mean basket size divided by ``min_support``, at any input size.
 
-    sets = baskets.groupBy(basket).agg(F.collect_set(item).alias("items"))
-    n = sets.count()
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint, support double")
+    Returns ``items`` (ascending binary order), ``freq`` and ``support``. Sets
+    exactly at the threshold are kept. NULL items and baskets must be left out before.
+    """
+    spark = baskets.sparkSession
+    folder = run_folder(spark, "item-sets")
+    n = baskets.select(basket).distinct().count()
     min_count = max(1, math.ceil(Fraction(str(min_support)) * n))
-    if min_count == 1:
-        largest = sets.agg(F.max(F.size("items"))).first()[0] or 0
-        if largest > MAX_ITEMS_AT_ONE_BASKET:
-            raise ValueError(
-                f"support {min_support} of {n} baskets is a single basket: every subset of a "
-                f"{largest}-item basket would be frequent (2^{largest} sets); raise min_support")
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n).fit(sets)
-    return (
-        model.freqItemsets.where(F.col("freq") >= min_count)
-        .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"),
-                (F.col("freq") / F.lit(n)).alias("support"))
+    common = baskets.groupBy(item).agg(F.count("*").alias("n")).where(F.col("n") >= min_count).collect()
+    common.sort(key=lambda row: row[0])
+    if not common:
+        return spark.createDataFrame([], "items array<string>, freq bigint, support double")
+    names = [row[0] for row in common]
+    words = [f"bits_{w}" for w in range(len(names) // BITS + 1)]
+
+    numbered = baskets.join(F.broadcast(spark.createDataFrame(list(enumerate(names)), f"number int, `{item}` string")), item)
+    bit = F.expr(f"shiftleft(1L, number % {BITS})")
+    packed = numbered.groupBy(basket).agg(
+        F.sort_array(F.collect_list("number")).alias("numbers"),
+        *[F.sum(F.when(F.floor(F.col("number") / BITS) == w, bit).otherwise(0)).alias(name) for w, name in enumerate(words)])
+    everywhere = [i for i, row in enumerate(common) if row[1] == n]
+    rows = (
+        packed.groupBy("numbers", *words).agg(F.count("*").alias("rows"))
+        .withColumn("found", F.lit(everywhere).cast("array<int>")).withColumn("last", F.lit(-1))
     )
+
+    def before(numbers: str) -> F.Column:
+        return F.size(F.filter(numbers, lambda x: x < F.col("next")))
+
+    is_common = F.expr(f"filter(sequence(0, {len(names) - 1}), x -> getbit(array({', '.join(words)})[x div {BITS}], x % {BITS}) = 1)")
+    levels, level = [], 0
+    while True:
+        rows.write.parquet(f"{folder}/rows-{level}")
+        rows = spark.read.parquet(f"{folder}/rows-{level}")
+        grown = rows.withColumn("next", F.explode(F.filter("numbers", lambda x: (x > F.col("last")) & ~F.array_contains("found", x))))
+        sets = (
+            grown.groupBy("found", "next").agg(F.sum("rows").alias("freq"), *[F.bit_and(name).alias(name) for name in words])
+            .where(F.col("freq") >= min_count).withColumn("closure", is_common)
+            .where(before("closure") == before("found")).select("found", "next", "closure", "freq")
+        )
+        sets.write.parquet(f"{folder}/sets-{level}")
+        sets = spark.read.parquet(f"{folder}/sets-{level}")
+        if sets.isEmpty():
+            break
+        levels.append(sets.select("closure", "freq"))
+        rows = grown.join(sets.drop("freq"), ["found", "next"]).select(
+            "numbers", *words, "rows", F.col("closure").alias("found"), F.col("next").alias("last"))
+        level += 1
+    if everywhere:
+        levels.append(spark.createDataFrame([(everywhere, n)], "closure array<int>, freq bigint"))
+    found = reduce(DataFrame.union, levels)
+    return found.select(
+        F.transform("closure", lambda x: F.lit(names)[x]).alias("items"), F.col("freq").cast("bigint").alias("freq"),
+        (F.col("freq") / F.lit(n)).alias("support"))

@@ -232,10 +232,10 @@ def product_pairs(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, base: str, min_support: float = 0.02) -> DataFrame:
-    """Every product set on at least ``min_support`` of sale invoices (FP-growth)."""
-    from pulsewire.operators.itemsets import frequent_sets
+    """Every closed product set on at least ``min_support`` of sale invoices: any further product lowers its count."""
+    from pulsewire.operators.itemsets import closed_frequent_sets
 
-    return frequent_sets(sale_baskets(spark, base), "Invoice", "StockCode", min_support)
+    return closed_frequent_sets(sale_baskets(spark, base), "Invoice", "StockCode", min_support)
 
 
 def customer_segments_kmeans(spark: SparkSession, base: str, k: int = 4, seed: int = 7) -> DataFrame:

@@ -6,10 +6,12 @@ import math
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from pulsewire.catalog import read_table
+from pulsewire.operators.itemsets import closed_frequent_sets
 from pulsewire.plans import accounts, classifier, orders, posts, streams
 
 MEDIUM = "sf0.01"
@@ -111,12 +113,12 @@ def test_frequent_itemsets_match_brute_force(spark):
         baskets.setdefault(r.Invoice, set()).add(r.StockCode)
     n = len(baskets)
     need = math.ceil(0.02 * n - 1e-9)
-    want: dict = {}
+    frequent: dict = {}
     level = Counter(frozenset([i]) for b in baskets.values() for i in b)
     k = 1
     while level:
         keep = {s: c for s, c in level.items() if c >= need}
-        want.update({tuple(sorted(s)): c for s, c in keep.items()})
+        frequent.update(keep)
         items = sorted({i for s in keep for i in s})
         k += 1
         level = Counter()
@@ -125,9 +127,32 @@ def test_frequent_itemsets_match_brute_force(spark):
             for combo in combinations(common, k):
                 if all(frozenset(sub) in keep for sub in combinations(combo, k - 1)):
                     level[frozenset(combo)] += 1
+    want = {tuple(sorted(s)): c for s, c in frequent.items() if not any(s < t and c == d for t, d in frequent.items())}
     assert got == want
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_item_sets_of_few_baskets(spark, size):
+    # The threshold may be a single basket here. The closed sets are the baskets and all that baskets have in common.
+    found = orders.frequent_itemsets(spark, data_dir(size)).collect()
+    baskets: dict = {}
+    for r in orders.sale_baskets(spark, data_dir(size)).collect():
+        baskets.setdefault(r.Invoice, set()).add(r.StockCode)
+    closed: set = set()
+    for b in baskets.values():
+        closed |= {frozenset(b)} | {s & b for s in closed}
+    counts = {tuple(sorted(s)): sum(s <= b for b in baskets.values()) for s in closed if s}
+    assert {tuple(r["items"]): r.freq for r in found} == {s: c for s, c in counts.items() if c >= 0.02 * len(baskets) - 1e-9}
+    assert all(r.support == r.freq / len(baskets) for r in found)
+
+
+def test_closed_sets_of_small_baskets(spark):
+    rows = [("a", i) for i in "wxyz"] + [("b", i) for i in "wxy"] + [("c", i) for i in "wx"] + [("d", "w")]
+    found = closed_frequent_sets(spark.createDataFrame(rows, "b string, i string"), "b", "i", 0.5).collect()
+    assert {("".join(r["items"]), r.freq, r.support) for r in found} == {("w", 4, 1.0), ("wx", 3, 0.75), ("wxy", 2, 0.5)}
+    assert closed_frequent_sets(spark.createDataFrame([], "b string, i string"), "b", "i", 0.5).count() == 0
+
+
 def test_kmeans_gives_every_customer_one_segment(spark):
     base = data_dir(MEDIUM)
     seg = orders.customer_segments_kmeans(spark, base, k=4)
