@@ -1,26 +1,35 @@
 """Lines that repeat across documents, exactly or nearly, with one line of each group kept.
 
-The character shingles of a line start at every offset, so one edit changes only
-the few around it in any script. Two lines are compared if they share one of
-their bucket keys: the longest of their runs of two words, as those are rare and
-an edit changes no more than two of them. All similar lines of a bucket are
-linked, and connected lines form a group. Only DataFrame functions are used.
+A line is the set of its character shingles, which start at every offset, so one
+edit changes only the few around it in any script. MinHash values of the set are
+cut into bands, and lines that share a band's bucket are compared: first by a
+sketch of one bit per value, then exactly, on all their shingles. Connected lines
+form a group. Only numbers are shuffled; text is fetched for likely pairs alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire.llm.components import connected_components, ship_if_small, stored
 from pulsewire.llm.similar_sets import find_links
+from pulsewire.llm.word_hashes import mix
 
-#: Characters of a shingle.
+#: Characters of a shingle: two pairs.
 SHINGLE = 4
-#: Runs of two words that serve as bucket keys of a line.
-KEYS = 10
-#: Lines of fewer words have their single words as keys too.
-FEW_WORDS = 6
+#: Bands of a signature and values of each. Lines at the lowest similarity share a bucket in 98.7 % of all cases, those at 0.8 in 99.9 %.
+BANDS, ROWS = 22, 6
+#: Values of which a sketch holds a bit.
+SKETCH = 128
+#: Bits in which the sketches of similar lines differ at most: 16 are expected at the lowest similarity, give or take 4.
+MOST_UNEQUAL = 36
+#: Characters that are signed at once.
+BLOCK = 100_000
 
 
 def plain(line: Column) -> Column:
@@ -35,23 +44,59 @@ def shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda x: F.hash(x)))
 
 
-def bucket_keys(line: Column) -> Column:
-    """``array<long>``: hashes of the longest runs of two words.
-
-    Text without blanks, as in some scripts and in links, is cut at every
-    character into pieces that overlap and count as words.
-    """
-    spread = F.when(line.rlike(r"\S{17}"), F.regexp_replace(line, r"(\S)(?=(\S{4})\S{12})", "$1$2 ")).otherwise(line)
-
-    def key(x: Column) -> Column:
-        # The top bits fall with the length, so the longest come first.
-        return F.shiftrightunsigned(F.xxhash64(x), 6) - F.least(F.length(x), F.lit(31)).cast("long") * F.lit(1 << 58)
-
-    def keys(words: Column) -> Column:
-        runs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: key(F.concat_ws(" ", a, b)))
-        return F.when(F.size(words) < FEW_WORDS, F.concat(runs, F.transform(words, key))).otherwise(F.slice(F.sort_array(F.array_distinct(runs)), 1, KEYS))
-
-    return F.transform(F.array(F.split(spread, r"\s+")), keys)[0]
+def _signatures(lines: list[str]) -> np.ndarray:
+    """MinHash values of non-empty lines, one column for each."""
+    blanks = " " * (SHINGLE - 1)
+    text = np.frombuffer((blanks + blanks.join(lines) + blanks).encode("utf-32-le", "surrogatepass"), np.uint32)
+    # Each line has as many shingles as characters and blanks before it, so those of all lines lie end to end.
+    pairs = text[:-1].astype(np.uint64) << np.uint64(32) | text[1:]
+    hashes = mix(mix(pairs[: 2 - SHINGLE]) ^ pairs[SHINGLE - 2 :]).astype(np.uint32)
+    sizes = np.array([len(line) + SHINGLE - 1 for line in lines])
+    starts = np.cumsum(sizes) - sizes
+    factors, offsets = np.random.default_rng(3).integers(0, 1 << 32, (2, BANDS * ROWS), np.uint32)
+    found, values = np.empty((BANDS * ROWS, len(lines)), np.uint32), np.empty_like(hashes)
+    for k, (factor, offset) in enumerate(zip(factors | np.uint32(1), offsets)):
+        np.multiply(hashes, factor, out=values)
+        np.add(values, offset, out=values)
+        np.minimum.reduceat(values, starts, out=found[k])
+    return found
+
+
+def _blocks(lines: list[str]) -> Iterator[list[str]]:
+    """``lines`` in order, in blocks that fit the processor's cache; a longer line is a block of its own."""
+    block, size = [], 0
+    for line in lines:
+        if block and size + len(line) > BLOCK:
+            yield block
+            block, size = [], 0
+        block.append(line)
+        size += len(line) + SHINGLE
+    if block:
+        yield block
+
+
+def sign_lines(lines: DataFrame) -> DataFrame:
+    """``id, sketch, bands`` of ``lines`` (``id, line``): one bit of each of 128 MinHash values, and a bucket key per band."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            found = np.concatenate([_signatures(block) for block in _blocks(batch.column(1).to_pylist())], axis=1)
+            sketch = np.packbits((found[:SKETCH] & 1).astype(np.uint8).T.copy(), axis=1).view(np.int64)
+            keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], found.shape[1], axis=1)
+            for row in found.reshape(BANDS, ROWS, -1).transpose(1, 0, 2):
+                keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) ^ row)
+            bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.T.ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
+            sketches = pa.FixedSizeListArray.from_arrays(pa.array(sketch.ravel()), 2).cast(pa.list_(pa.int64()))
+            yield pa.record_batch({"id": batch.column(0), "sketch": sketches, "bands": bands})
+
+    return lines.select("id", "line").mapInArrow(sign, "id long, sketch array<long>, bands array<long>")
+
+
+def likely(a: Column, b: Column) -> Column:
+    """Whether two sketches agree as often as those of similar lines do; one in a million of those does not."""
+    return F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1])) <= MOST_UNEQUAL
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -67,22 +112,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines, null texts and lines that resemble no other have no row here. A row
     without an id loses no line and takes none from others.
     """
-    lines = document_lines(docs.where(F.col("doc_id").isNotNull()))
-    placed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_hash"))
-    same = stored(
-        lines.groupBy(F.xxhash64("line").alias("line_hash")).agg(F.count("*").alias("rows"), F.first("line").alias("line"))
-        .select("line_hash", "rows", "line", bucket_keys(F.col("line")).alias("keys")),
-        "distinct-lines")
-
-    members = same.select(F.col("line_hash").alias("id"), F.explode(F.array_distinct("keys")).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "line-buckets")
-    wanted = ship_if_small(members.select("id").distinct())
-    sets = stored(
-        same.select(F.col("line_hash").alias("id"), "line").join(wanted, "id", "left_semi")
-        .select("id", shingles(F.col("line")).alias("hashes")).withColumn("n", F.size("hashes")),
-        "line-sets")
-    links = find_links(members.join(sets.select("id", "n"), "id"), sets)
+    lines = document_lines(docs.where(F.col("doc_id").isNotNull())).withColumn("id", F.xxhash64("line"))
+    placed = lines.select("doc_id", "line_no", F.col("id").alias("line_hash"))
+    signed = stored(sign_lines(lines), "line-signatures")
+    same = placed.groupBy("line_hash").agg(F.count("*").alias("rows"))
+
+    members = signed.select("id", F.explode("bands").alias("bucket"))
+    # Copies of a line have the same buckets, which then hold it once.
+    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("bucket")
+    members = stored(members.join(shared, "bucket").distinct(), "line-buckets")
+    sketches = signed.join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("sketch").alias("n"))
+
+    def sets(wanted: DataFrame) -> DataFrame:
+        texts = lines.join(ship_if_small(wanted), "id", "left_semi").groupBy("id").agg(F.min("line").alias("line"))
+        return stored(texts.select("id", shingles(F.col("line")).alias("hashes")), "line-sets")
+
+    links = find_links(members.join(sketches, "id"), sets, likely)
     group = connected_components(links).select(F.col("id").alias("line_hash"), F.col("component").alias("group_id"))
 
     groups = same.where("rows > 1").select("line_hash").union(group.select("line_hash")).distinct()

@@ -9,6 +9,8 @@ comparison each.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,20 @@ def similar(a: Column, b: Column) -> Column:
     return shared * 100 >= (F.size(a) + F.size(b) - shared) * SIMILAR
 
 
-def find_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def close_in_size(a: Column, b: Column) -> Column:
+    """Whether sets of ``a`` and ``b`` members can be similar."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR
+
+
+def find_links(
+    members: DataFrame, sets: DataFrame | Callable[[DataFrame], DataFrame], likely: Callable[[Column, Column], Column] = close_in_size,
+) -> DataFrame:
     """Links ``a, b`` that connect all similar ``members`` (``id, n, bucket``) of each bucket.
 
-    ``sets`` has the ``hashes`` of each ``id``, and ``n`` is their number.
+    ``sets`` has the ``hashes`` of each ``id``, or returns them for a table of
+    ids. Only pairs whose values ``n`` are ``likely`` to belong to similar sets are
+    looked up there; by default ``n`` is the size of a set.
     """
-    left, right = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
     members = members.select("id", F.col("id").alias("component"), "n", "bucket", F.lit(0).cast("long").alias("rows"))
     links, lanes = None, 1
     while True:
@@ -45,12 +55,17 @@ def find_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         )
         pairs = (
             members.alias("members").join(centres, "bucket")
-            .where("members.component != centre.component and 100 * least(members.n, centre.n) >= %d * greatest(members.n, centre.n)" % SIMILAR)
+            .where("members.component != centre.component").where(likely(F.col("members.n"), F.col("centre.n")))
             .select(
                 F.least("members.id", "centre.id").alias("a"), F.greatest("members.id", "centre.id").alias("b"),
                 F.least("members.component", "centre.component").alias("low"), F.greatest("members.component", "centre.component").alias("high"))
             .distinct()
         )
+        known = sets
+        if callable(sets):
+            pairs = stored(pairs, "likely-pairs")
+            known = sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        left, right = (known.select(F.col("id").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
         found = stored(
             pairs.join(left, "a").join(right, "b").where(similar(F.col("set_a"), F.col("set_b"))).select("a", "b", "low", "high"), "similar-sets")
         new = found.select("a", "b")
