@@ -22,7 +22,7 @@ from pulsewire.llm.word_hashes import mix
 
 #: Characters of a shingle: two pairs.
 SHINGLE = 4
-#: Bands of a signature and values of each. Lines at the lowest similarity share a bucket in 98.7 % of all cases, those at 0.8 in 99.9 %.
+#: Bands of a signature and values of each. Lines at the lowest similarity share a bucket in 98.7 % of all cases, those at 0.82 in 99.9 %.
 BANDS, ROWS = 22, 6
 #: Values of which a sketch holds a bit.
 SKETCH = 128
