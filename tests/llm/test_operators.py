@@ -153,6 +153,14 @@ def test_short_lines_with_one_edit_are_near_copies(spark):
     assert found == {i: i % 5 == 0 for i in range(len(rows)) if i % 5 != 4}
 
 
+def test_only_lines_that_share_a_bucket_are_compared(spark):
+    # Made up for the test: line 1 resembles line 2 and occurs twice, the others are alone.
+    line = words(6, 40)
+    rows = [(1, line), (1, line), (2, line + "s"), *((i, words(i, 12)) for i in range(3, 60))]
+    found = line_dedup.shared_buckets(spark.createDataFrame(rows, "id long, line string").repartition(3)).collect()
+    assert sorted(r.id for r in found) == [1, 2] and len({r.bucket for r in found}) == 1
+
+
 def test_templated_lines_find_their_near_copy(spark):
     # Made up for the test: all lines share their longest words, but only every two are similar.
     template = " ".join(f"{c * 12}" for c in "abcdefghijkl")
