@@ -211,6 +211,16 @@ def test_model_beats_single_words_and_counts_are_exact(docs, nothing):
     assert lm_scoring.score_texts(nothing, nothing).count() == 0
 
 
+def test_model_learns_from_every_training_text(spark):
+    # Made up for the test: more texts than a few thousand, of two kinds.
+    texts = spark.range(9000).select(F.when(F.col("id") % 100 == 0, "a b a b").otherwise("b a c").alias("text"))
+    known = lm_scoring.vocabulary(lm_scoring.word_counts(texts, 4))
+    assert known.class_tokens.sum() == known.total == 90 * 5 + 8910 * 4
+    runs = lm_scoring.class_runs(texts, known, parts=5).collect()
+    counts = sorted(n for r in runs for n in np.frombuffer(r["counts"]))
+    assert counts == [90] * 5 + [8910] * 4
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = (  # made up for the test
         "<html><head><title>T</title><style>p{}</style></head><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>We use cookies.</div>"
