@@ -178,6 +178,26 @@ def test_similar_members_are_linked_whichever_leads_their_bucket(spark):
     assert sorted((r.a, r.b) for r in links) == [(i, i + 1) for i in range(0, 40, 2)]
 
 
+def test_large_bucket_of_unlike_members_costs_few_comparisons(spark, monkeypatch):
+    # 200 sets share 60 of 75 members, which is less than similar; the last two share 74.
+    def members_of(i):
+        found = [*range(60), *(1000 * min(i, 198) + k for k in range(100, 114)), -i - 1]
+        return [random.Random(x if x >= 0 else str(x)).getrandbits(62) for x in found]
+
+    sets = spark.createDataFrame([(i, 75, members_of(i)) for i in range(200)], "id long, n int, hashes array<long>")
+    looked_up, stored = [], similar_sets.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        looked_up.append(table.count() if name == "likely-pairs" else 0)
+        return table
+
+    monkeypatch.setattr(similar_sets, "stored", counted)
+    links = similar_sets.find_links(sets.select("id", "n", F.lit(1).alias("bucket")), sets).distinct().collect()
+    assert [(r.a, r.b) for r in links] == [(198, 199)]
+    assert sum(looked_up) < 2 * 200
+
+
 def test_questions_are_found_with_other_values(spark, nothing):
     ask = "If a train drives {} km in {} hours from {} to Rome then how fast does {} think it goes per hour"
     items = spark.createDataFrame([(1, ask.format(120, 3, "Paris", "Anna")), (2, "too short"), (None, None)], "item_id long, text string")
