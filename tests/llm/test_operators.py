@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import tempfile
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,7 +16,7 @@ from pulsewire.llm import (
     byte_bpe, decontamination, html_text, language_id, line_dedup, lm_scoring, near_dedup, similar_sets, substring_dedup,
     token_shards, topk_search,
 )
-from pulsewire.llm.components import connected_components
+from pulsewire.llm.components import connected_components, cut_lineage, stored
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -111,6 +114,24 @@ def test_components_of_a_long_chain(spark):
     assert {r.component for r in found if r.id <= 200} == {1} and {r.component for r in found if r.id >= 300} == {300}
 
 
+def test_written_steps_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[Path]:
+        roots = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
+        places = ("blockmgr-*/*/shuffle_*.data", "spark-*/blockmgr-*/*/shuffle_*.data")
+        return {file for root in roots.split(",") for place in places for file in Path(root).glob(place)}
+
+    before = shuffle_files()
+    counts = spark.range(1000).groupBy(F.col("id") % 7).count()
+    assert stored(counts, "counts").count() == cut_lineage(counts.select("count")).count() == 7
+    texts = spark.createDataFrame([(i, f"{i} " + "the same words in every one of these texts, " * 3) for i in range(9)], "doc_id long, text string")
+    substring_dedup.repeated_spans(texts.withColumn("row_key", F.col("doc_id")), 4)
+    # The two counts above write nothing down, so the files of their two tasks may stay.
+    for _ in range(50):  # Spark deletes the others in the background
+        if len(shuffle_files() - before) > 2:
+            time.sleep(0.2)
+    assert len(shuffle_files() - before) <= 2
+
+
 def test_repeated_bytes_go_from_later_documents(docs, nothing):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.select("doc_id", "text").collect()]
     first: dict[bytes, int] = {}
