@@ -219,6 +219,28 @@ def test_large_bucket_of_unlike_members_costs_few_comparisons(spark, monkeypatch
     assert sum(looked_up) < 2 * 200
 
 
+def test_large_unlike_sets_are_told_apart_without_a_look_at_them(spark, monkeypatch):
+    # 60 sets share 1,200 of 2,000 members, which is less than similar; the last two share 1,900.
+    def members_of(i):
+        found = [*range(1200), *(10_000 * min(i + 1, 59) + k for k in range(700)), *(10_000 * (i + 100) + k for k in range(100))]
+        return [random.Random(x).getrandbits(62) for x in found]
+
+    sets = spark.createDataFrame([(i, 2000, members_of(i)) for i in range(60)], "id long, n int, hashes array<long>")
+    looked_up, stored = [], similar_sets.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        looked_up.append(table.count() if name == "likely-pairs" else 0)
+        return table
+
+    monkeypatch.setattr(similar_sets, "stored", counted)
+    monkeypatch.setattr(similar_sets, "PART_ROWS", 50)
+    members = sets.select("id", "n", F.explode(F.array(F.lit(1), F.lit(2))).alias("bucket"))
+    links = similar_sets.find_links(members, sets).distinct().collect()
+    assert [(r.a, r.b) for r in links] == [(58, 59)]
+    assert sum(looked_up) < 2 * 60
+
+
 def test_questions_are_found_with_other_values(spark, nothing):
     ask = "If a train drives {} km in {} hours from {} to Rome then how fast does {} think it goes per hour"
     items = spark.createDataFrame([(1, ask.format(120, 3, "Paris", "Anna")), (2, "too short"), (None, None)], "item_id long, text string")
